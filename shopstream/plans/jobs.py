@@ -10,10 +10,10 @@ folder in the session's checkpoint folder unless given a target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import activity as act
+from ..operators import customers as cust
 from ..sources import feeds, lines, parquet
 
 WEBLOG = "weblog_lines"
@@ -130,3 +130,112 @@ def overwrite_parquet_result(spark: SparkSession, tables_dir: str, target: str |
     parquet.write_parquet(report, path)
     return spark.read.parquet(path)
 
+
+
+# --- purchase orders and identities ------------------------------------------
+
+
+def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.read_purchase_orders(_table(spark, tables_dir, ORDERS))
+
+
+def _identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.read_customer_identities(_table(spark, tables_dir, IDENTITIES))
+
+
+def read_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows: 13 string columns from 13-field lines, header lines included."""
+    return _orders(spark, tables_dir)
+
+
+def read_customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity rows: 6 string columns from 6-field lines, header lines included."""
+    return _identities(spark, tables_dir)
+
+
+def stage_purchase_orders(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Parsed orders landed as Parquet at `target` (replacing it) and read back."""
+    parsed = feeds.read_purchase_orders(_table(spark, tables_dir, ORDERS), keep=())
+    return parquet.stage_table(parsed, _target(spark, target, "purchase_orders"), view="purchase_order_t")
+
+
+def stage_customer_identities(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Parsed identities landed as Parquet at `target` (replacing it) and read back."""
+    parsed = feeds.read_customer_identities(_table(spark, tables_dir, IDENTITIES), keep=())
+    return parquet.stage_table(parsed, _target(spark, target, "customer_identities"), view="customer_identity_t")
+
+
+def last_purchase_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest purchase date string per customer."""
+    return cust.last_purchase_date(_orders(spark, tables_dir))
+
+
+def latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders on their customer's latest purchase date, ties kept."""
+    return cust.latest_orders(_orders(spark, tables_dir).select("order_number", cust.CUSTOMER, cust.DATE))
+
+
+def active_customers_report(spark: SparkSession, tables_dir: str, as_of: str | None = None, target: str | None = None) -> DataFrame:
+    """Orders are staged as Parquet, then each customer's latest orders are
+    flagged active within 36, 24 and 12 months of `as_of` (default: now)."""
+    staged = stage_purchase_orders(spark, tables_dir, target)
+    return cust.active_customers(staged, as_of)
+
+
+def active_customer_counts(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Customers, and customers active within 36, 24 and 12 months."""
+    return cust.active_customer_counts(active_customers_report(spark, tables_dir, as_of))
+
+
+def order_recency_flags(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Recency flags on every order row."""
+    return cust.order_recency_flags(_orders(spark, tables_dir), as_of)
+
+
+def order_months_since(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Fractional months from each order's purchase date to `as_of`."""
+    return cust.order_months_since(_orders(spark, tables_dir), as_of)
+
+
+def shifted_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parseable purchase date moved one month ahead."""
+    return cust.shifted_order_dates(_orders(spark, tables_dir))
+
+
+def identity_channel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel class flags of every identity row."""
+    return cust.identity_channel_flags(_identities(spark, tables_dir))
+
+
+def identity_order_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity rows paired with their customer's orders for atg_id_1 identities."""
+    return cust.identity_order_join(_identities(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def customer_channels_report(spark: SparkSession, tables_dir: str, targets: tuple[str, str] | None = None) -> DataFrame:
+    """Identities and orders are staged as Parquet and read back; every identity is
+    classed by channel and repeated once per order for atg_id_1 identities."""
+    ids_target, orders_target = targets or (None, None)
+    identities = stage_customer_identities(spark, tables_dir, ids_target)
+    orders = stage_purchase_orders(spark, tables_dir, orders_target)
+    return cust.customer_channels(identities, orders)
+
+
+def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the channel report and distinct customers per channel class."""
+    return cust.channel_mix(_identities(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def omni_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: identity count, channel flags and the omni-channel flag."""
+    return cust.omni_customers(_identities(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """One row per ordering customer with recency and channel flags."""
+    return cust.customer_segments(_orders(spark, tables_dir), _identities(spark, tables_dir), as_of)
+
+
+def identities_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity rows whose customer has no order row."""
+    return cust.identities_without_orders(_identities(spark, tables_dir), _orders(spark, tables_dir))
