@@ -11,10 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from .. import session
 from ..operators import activity as act
+from ..operators import components, generate, quality, sampling, sketches
 from ..operators import customers as cust
-from ..sources import feeds, lines, parquet
+from ..operators import orders as orders_op
+from ..schemas import ACTIVITY_FIELDS, ORDER_FIELDS
+from ..sources import feeds, lines, parquet, tsv
 
 WEBLOG = "weblog_lines"
 ORDERS = "order_lines"
@@ -239,3 +244,174 @@ def customer_segments(spark: SparkSession, tables_dir: str, as_of: str | None =
 def identities_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identity rows whose customer has no order row."""
     return cust.identities_without_orders(_identities(spark, tables_dir), _orders(spark, tables_dir))
+
+
+# --- raw line quality ----------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "activity": _table(spark, tables_dir, WEBLOG),
+        "order": _table(spark, tables_dir, ORDERS),
+        "identity": _table(spark, tables_dir, IDENTITIES),
+    }
+
+
+def scan_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, empty lines and characters of every activity log file."""
+    return quality.scan_log_lines(_table(spark, tables_dir, WEBLOG))
+
+
+def field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per (feed, file, field count) and whether the count is accepted."""
+    return quality.field_count_profile(_feeds(spark, tables_dir))
+
+
+def malformed_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Lines of the three feeds rejected for a wrong field count, written to a
+    quarantine table at `target` (replacing it) and read back."""
+    rejected = quality.malformed_lines(_feeds(spark, tables_dir))
+    return parquet.stage_table(rejected, _target(spark, target, "quarantine"))
+
+
+def activity_time_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-field activity lines whose time is not an integer (they fail the activity jobs)."""
+    return quality.activity_time_validation(_table(spark, tables_dir, WEBLOG))
+
+
+def duplicate_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity line texts delivered more than once."""
+    return quality.duplicate_lines(_table(spark, tables_dir, WEBLOG))
+
+
+def deduplicated_product_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily product report counting each distinct line text once."""
+    return quality.deduplicated_product_activity(_table(spark, tables_dir, WEBLOG))
+
+
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in the activity log that match no catalogue entry."""
+    return quality.unknown_products(_activity(spark, tables_dir), _table(spark, tables_dir, PRODUCTS))
+
+
+def late_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, lines arriving more than an hour behind the file's newest time."""
+    return quality.late_event_profile(_table(spark, tables_dir, WEBLOG))
+
+
+def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order numbers sent more than once with differing contents."""
+    return quality.conflicting_order_versions(_orders(spark, tables_dir))
+
+
+# --- staged order history ----------------------------------------------------
+
+
+def current_order_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Received order lines merged into the archived orders, one current version
+    per order number, written to `target` (replacing it) and read back."""
+    merged = orders_op.current_order_versions(_table(spark, tables_dir, ARCHIVE), _orders(spark, tables_dir))
+    return parquet.stage_table(merged, _target(spark, target, "current_orders"))
+
+
+def read_staged_orders_merged(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The archived orders and the current load staged side by side in one folder,
+    read together under the union of their schemas."""
+    root = _target(spark, folder, "staged_orders")
+    parquet.write_parquet(_table(spark, tables_dir, ARCHIVE), f"{root}/archive")
+    stage_purchase_orders(spark, tables_dir, f"{root}/current")
+    merged = parquet.read_parquet_merged(spark, f"{root}/archive", f"{root}/current")
+    return merged.select(*ORDER_FIELDS)
+
+
+# --- volume sketches ------------------------------------------------------------
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Products holding at least 1% of all activity rows, with their line counts."""
+    return sketches.heavy_hitters(_activity(spark, tables_dir), "product", min_share)
+
+
+def heavy_hitter_visitors(spark: SparkSession, tables_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Visitors holding at least 0.5% of all activity rows, with their line counts."""
+    return sketches.heavy_hitters(_activity(spark, tables_dir), "visitor", min_share)
+
+
+def visitor_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of activity lines per visitor."""
+    return sketches.visitor_activity_quantiles(_activity(spark, tables_dir))
+
+
+def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped by shared identities, with each group's smallest id and size."""
+    return components.identity_components(_identities(spark, tables_dir))
+
+
+# --- samples, synthetic data and export ---------------------------------------
+
+
+def sampled_activity_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible sample of about `fraction` of the raw activity lines."""
+    return sampling.sample_rows(_table(spark, tables_dir, WEBLOG), fraction, seed)
+
+
+def sample_catalogue(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    """Every activity line with a product drawn uniformly from the catalogue lines."""
+    return sampling.sample_catalogue(_table(spark, tables_dir, WEBLOG), _table(spark, tables_dir, PRODUCTS), seed)
+
+
+def _records(spark: SparkSession, tables_dir: str, records: int | None) -> int:
+    # By default the synthetic log is as long as the real one.
+    return records if records is not None else _table(spark, tables_dir, WEBLOG).count()
+
+
+def generate_clickstream(
+    spark: SparkSession, tables_dir: str, records: int | None = None, seed: int = 7, start_ms: int = generate.DEFAULT_START_MS, **settings
+) -> DataFrame:
+    """A synthetic activity table drawn from the catalogues; by default as many
+    events as the real activity log has lines."""
+    return generate.generate_clickstream(
+        spark,
+        _records(spark, tables_dir, records),
+        _table(spark, tables_dir, PRODUCTS),
+        _table(spark, tables_dir, REFERRERS),
+        seed=seed,
+        start_ms=start_ms,
+        **settings,
+    )
+
+
+def clickstream_producer(
+    spark: SparkSession, tables_dir: str, target: str | None = None, records: int | None = None, seed: int = 7,
+    start_ms: int = generate.DEFAULT_START_MS,
+) -> DataFrame:
+    """Generated events appended as tab-separated lines to the folder `target`;
+    returns the folder's lines."""
+    path = _target(spark, target, "clickstream")
+    events = generate_clickstream(spark, tables_dir, records, seed, start_ms)
+    rejected = tsv.append_tsv(events, path, ACTIVITY_FIELDS)
+    tsv.report_rejected(rejected, "clickstream_producer")
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def append_activity_tsv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Parsed activity rows appended as tab-separated lines to the folder `target`;
+    rows holding a tab or line break are reported and left out. Returns the
+    folder's lines."""
+    path = _target(spark, target, "activity_tsv")
+    cols = ("timestamp_hour", *ACTIVITY_FIELDS[1:])
+    rejected = tsv.append_tsv(_activity(spark, tables_dir), path, cols)
+    tsv.report_rejected(rejected, "append_activity_tsv")
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def synthetic_activity_report(
+    spark: SparkSession, tables_dir: str, target: str | None = None, records: int | None = None, seed: int = 7,
+    start_ms: int = generate.DEFAULT_START_MS,
+) -> DataFrame:
+    """Generate a clickstream, export it as lines, read the lines back with the
+    activity parser and build the daily product report."""
+    path = _target(spark, target, "synthetic")
+    events = generate_clickstream(spark, tables_dir, records, seed, start_ms)
+    tsv.report_rejected(tsv.append_tsv(events, path, ACTIVITY_FIELDS), "synthetic_activity_report")
+    return act.product_activity(feeds.read_activity(lines.scan_lines(spark, path)))
