@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 TAB = "\t"
 
 
-def strip_trailing_tabs(line: Column) -> Column:
-    """Remove every tab at the very end of the line (a carriage return is not a tab)."""
-    return F.regexp_replace(line, r"\t+\z", "")
+def strip_trailing_tabs(name: str = "line") -> Column:
+    """The string column `name` without the tabs at its very end (a carriage return is not a tab)."""
+    return F.expr(f"trim(TRAILING '\\t' FROM `{name}`)")
 
 
-def split_fields(line: Column) -> Column:
-    """Split a line at every tab after dropping trailing tabs.
+def split_fields(name: str = "line") -> Column:
+    """Split the string column `name` at every tab after dropping trailing tabs.
 
     Leading and inner empty fields are kept; an empty line (or one made only of
     tabs) is a single empty field, as a line-oriented splitter sees it.
     """
-    trimmed = strip_trailing_tabs(line)
+    trimmed = strip_trailing_tabs(name)
     return F.when(trimmed == "", F.array(F.lit(""))).otherwise(F.split(trimmed, TAB, -1))
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields `split_fields` finds in the line, as an int."""
-    return F.size(split_fields(line)).cast("int")
+def field_count(name: str = "line") -> Column:
+    """Number of fields `split_fields` finds in the column `name`, as an int."""
+    return F.size(split_fields(name)).cast("int")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.fields import field_count
 from ..functions.times import is_epoch_text, MS_PER_HOUR
 from ..sources.feeds import FEED_WIDTHS, read_activity, with_fields
 from ..schemas import ORDER_FIELDS
@@ -29,7 +28,9 @@ def scan_log_lines(lines: DataFrame) -> DataFrame:
 
 def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = [
-        df.select(F.lit(src).alias("source"), "line_id", "file_name", "line", field_count(F.col("line")).alias("n_fields"))
+        with_fields(df.select("line_id", "file_name", "line")).select(
+            F.lit(src).alias("source"), "line_id", "file_name", "line", F.size("_fields").cast("int").alias("n_fields")
+        )
         for src, df in feeds.items()
     ]
     out = parts[0]

@@ -25,14 +25,19 @@ FEED_WIDTHS = {"activity": len(ACTIVITY_FIELDS), "order": len(ORDER_FIELDS), "id
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the split field list of `line` as a temporary column."""
-    return lines.withColumn(_FIELDS, split_fields(F.col("line")))
+    """Add the split field list of `line` as a temporary column.
+
+    The list is produced by exploding a one-element array, which yields exactly
+    one row per line. A filter on the list then stays above the split, so each
+    line is split once, instead of once per filter term and once per field.
+    """
+    return lines.select("*", F.explode(F.array(split_fields("line"))).alias(_FIELDS))
 
 
 def field_counts(lines: DataFrame) -> DataFrame:
     """`line_id`, `fields` (the split list) and `n_fields` for every line."""
-    f = split_fields(F.col("line"))
-    return lines.select("line_id", f.alias("fields"), F.size(f).cast("int").alias("n_fields"))
+    f = F.col(_FIELDS)
+    return with_fields(lines).select("line_id", f.alias("fields"), F.size(f).cast("int").alias("n_fields"))
 
 
 def _bind(names: Sequence[str]) -> list[Column]:
