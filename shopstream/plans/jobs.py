@@ -226,6 +226,12 @@ def customer_channels_report(spark: SparkSession, tables_dir: str, targets: tupl
     return cust.customer_channels(identities, orders)
 
 
+def customer_channels_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel report with `is_omni` judged per customer: 1 when any of the
+    customer's identities is online and any is store."""
+    return cust.customer_channels(_identities(spark, tables_dir), _orders(spark, tables_dir), per_customer=True)
+
+
 def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the channel report and distinct customers per channel class."""
     return cust.channel_mix(_identities(spark, tables_dir), _orders(spark, tables_dir))

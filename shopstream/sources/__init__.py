@@ -13,10 +13,12 @@ from .feeds import (
 from .lines import load_table, scan_lines
 from .parquet import read_parquet_merged, stage_table, write_parquet
 from .tsv import append_tsv, report_rejected, tsv_line
+from .views import cached_result, register_views
 
 __all__ = [
     "FEED_WIDTHS",
     "append_tsv",
+    "cached_result",
     "field_counts",
     "is_header",
     "load_table",
@@ -25,6 +27,7 @@ __all__ = [
     "read_customer_identities",
     "read_parquet_merged",
     "read_purchase_orders",
+    "register_views",
     "report_rejected",
     "scan_lines",
     "stage_table",
