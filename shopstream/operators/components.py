@@ -58,9 +58,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     current = _both_ways(edges).checkpoint()
     for round_no in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = nxt.count() != current.count()
+        if not changed:
+            changed = nxt.exceptAll(current).limit(1).count() > 0
         current = nxt
-        if changed == 0:
+        if not changed:
             log.info("components converged after %d rounds", round_no)
             break
     else:

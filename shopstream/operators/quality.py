@@ -113,7 +113,7 @@ def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines
     only spans that chunk.
     """
     act = read_activity(lines, keep=("line_id", "file_name"), keep_ms=True).select(
-        "file_name", "line_id", F.col("timestamp_ms").alias("t"), F.floor(F.col("line_id") / chunk_lines).alias("chunk")
+        "file_name", "line_id", F.col("timestamp_ms").alias("t"), F.expr(f"line_id div {int(chunk_lines)}").alias("chunk")
     )
     chunk_max = act.groupBy("file_name", "chunk").agg(F.max("t").alias("chunk_max"))
     prior = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

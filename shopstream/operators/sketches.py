@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 VISITOR_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 # Rank accuracy of the quantile sketch: relative rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -27,9 +28,11 @@ def key_counts(df: DataFrame, key: str, name: str = "est_lines") -> DataFrame:
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Key values holding at least `min_share` of all rows, with their row counts.
 
-    The per-key counts are persisted so the total and the filter read them once.
+    The per-key counts are checkpointed (written once to the shared checkpoint
+    folder), so the total and the filter read them without recomputing the scan.
     """
-    counts = key_counts(df, key).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    counts = key_counts(df, key).checkpoint()
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(float(min_share) * total))
 
