@@ -110,10 +110,14 @@ def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines
     The running maximum is computed in two levels so that no file is handled by
     one task: lines are cut into chunks of `line_id` ranges, each chunk's maximum
     is carried into the chunks after it, and the running maximum inside a chunk
-    only spans that chunk.
+    only spans that chunk. The parsed lines are hash-partitioned by (file, chunk)
+    once; the chunk maxima and the in-chunk window both use that partitioning,
+    so the log is scanned and shuffled once.
     """
-    act = read_activity(lines, keep=("line_id", "file_name"), keep_ms=True).select(
-        "file_name", "line_id", F.col("timestamp_ms").alias("t"), F.expr(f"line_id div {int(chunk_lines)}").alias("chunk")
+    act = (
+        read_activity(lines, keep=("line_id", "file_name"), keep_ms=True)
+        .select("file_name", "line_id", F.col("timestamp_ms").alias("t"), F.expr(f"line_id div {int(chunk_lines)}").alias("chunk"))
+        .repartition("file_name", "chunk")
     )
     chunk_max = act.groupBy("file_name", "chunk").agg(F.max("t").alias("chunk_max"))
     prior = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
