@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 from ..functions.times import epoch_date, shift_months
 from ..schemas import ADD_TO_CART, PAGE_VIEW, PURCHASE
 
-# Relative standard deviation of the approximate distinct counts.
-HOURLY_VISITORS_RSD = 0.02
-DAILY_VISITORS_RSD = 0.01
+# Size of the HyperLogLog sketches behind the approximate distinct counts, as
+# log2 of the register count: 12 gives about 1.6% relative error, 14 about 0.8%.
+# The sketches start as exact lists of hashed values and grow only for large
+# groups, so small groups are counted (almost) exactly and memory stays small.
+HOURLY_VISITORS_LG_K = 12
+DAILY_VISITORS_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int) -> Column:
+    """Estimated number of distinct values of `col` from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def action_count_columns() -> list[Column]:
@@ -69,12 +77,12 @@ def unique_visitors(
     activity: DataFrame,
     keys: Sequence[str] = ("product", "timestamp_hour"),
     approx: bool = False,
-    rsd: float = HOURLY_VISITORS_RSD,
+    lg_k: int = HOURLY_VISITORS_LG_K,
     name: str = "unique_visitors",
 ) -> DataFrame:
-    """Distinct visitor strings per group; `approx=True` uses HyperLogLog++ sketches
-    whose size is fixed per group instead of shuffling every distinct visitor."""
-    v = F.approx_count_distinct("visitor", rsd) if approx else F.count_distinct("visitor")
+    """Distinct visitor strings per group; `approx=True` merges bounded-size HLL
+    sketches instead of shuffling every distinct (group, visitor) pair."""
+    v = approx_distinct("visitor", lg_k) if approx else F.count_distinct("visitor")
     return activity.groupBy(*keys).agg(v.alias(name))
 
 
@@ -151,10 +159,10 @@ def visitor_activity_counts(activity: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(activity: DataFrame, rsd: float = DAILY_VISITORS_RSD) -> DataFrame:
+def approx_daily_visitors(activity: DataFrame, lg_k: int = DAILY_VISITORS_LG_K) -> DataFrame:
     """Exact lines and estimated distinct visitors per UTC day of the whole site."""
     return (
         with_event_date(activity)
         .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("visitor", rsd).alias("visitors"))
+        .agg(F.count(F.lit(1)).alias("lines"), approx_distinct("visitor", lg_k).alias("visitors"))
     )
