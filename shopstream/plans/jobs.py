@@ -320,13 +320,14 @@ def current_order_versions(spark: SparkSession, tables_dir: str, target: str | N
     return parquet.stage_table(merged, _target(spark, target, "current_orders"))
 
 
-def read_staged_orders_merged(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The archived orders and the current load staged side by side in one folder,
-    read together under the union of their schemas."""
-    root = _target(spark, folder, "staged_orders")
-    parquet.write_parquet(_table(spark, tables_dir, ARCHIVE), f"{root}/archive")
-    stage_purchase_orders(spark, tables_dir, f"{root}/current")
-    merged = parquet.read_parquet_merged(spark, f"{root}/archive", f"{root}/current")
+def read_staged_orders_merged(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The current load staged as Parquet at `target`, read together with the
+    archived orders under the union of their schemas (columns matched by name,
+    missing columns NULL). The archive is read where it lies, never copied."""
+    current = _target(spark, target, "current_orders_load")
+    stage_purchase_orders(spark, tables_dir, current)
+    archive = f"{tables_dir.rstrip('/')}/{ARCHIVE}.parquet"
+    merged = parquet.read_parquet_merged(spark, archive, current)
     return merged.select(*ORDER_FIELDS)
 
 
