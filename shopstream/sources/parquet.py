@@ -2,11 +2,35 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Entry names a Spark dataset folder may hold: data files, commit markers,
+# checksums and partition folders.
+_DATASET_ENTRY = re.compile(r"^(part-.*|_SUCCESS|_temporary|_spark_metadata|_committed_.*|_started_.*|\..*\.crc|[^=/]+=.*)$")
+
+
+def _replaceable(spark: SparkSession, path: str) -> bool:
+    """True when `path` is missing or holds only what a Spark dataset write leaves."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return True
+    if not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return all(_DATASET_ENTRY.match(status.getPath().getName()) for status in fs.listStatus(hpath))
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write `df` as a Parquet dataset at `path`, replacing whatever it held."""
+    """Write `df` as a Parquet dataset at `path`, replacing an earlier dataset there.
+
+    Only a folder that holds nothing but an earlier Spark dataset is replaced;
+    any other content makes the write fail instead of being deleted.
+    """
+    if not _replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not a Spark dataset; refusing to replace it")
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -20,8 +44,8 @@ def read_parquet_merged(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def stage_table(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
-    """Land `df` as Parquet at `path` (replacing it), read it back and optionally
-    expose it to SQL as the temporary view `view`.
+    """Land `df` as Parquet at `path` (replacing an earlier dataset there), read it
+    back and optionally expose it to SQL as the temporary view `view`.
 
     Never point `path` at data that `df` still reads: the write replaces it.
     """

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.activity import action_count_columns, report_bucket
 from ..schemas import LINE_SCHEMA
 from ..sources.feeds import read_activity, read_purchase_orders
+from ..sources.parquet import write_parquet
 
 # Files read per micro-batch unless the caller says otherwise.
 FILES_PER_BATCH = 16
@@ -41,7 +42,7 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_P
 
 def _replace_result(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_parquet(batch, output)
 
     return write
 

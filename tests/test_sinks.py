@@ -49,6 +49,16 @@ def test_daily_hourly_and_visitor_counts(spark):
     assert {r.timestamp_hour.isoformat() for r in activity.product_activity(act).collect()} == {"2024-02-01"}
 
 
+def test_replace_refuses_foreign_folders(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "notes")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "keep.txt"), "w") as f:
+        f.write("not a dataset")
+    with pytest.raises(FileExistsError):
+        parquet.write_parquet(spark.range(3), folder)
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
+
+
 def test_overwrite_and_append(spark, tmp_dir):
     act = _counts_fixture(spark)
     hourly = activity.product_activity_with_visitors(act)
