@@ -159,11 +159,15 @@ def expand_copies(df: DataFrame, copies: str = "copies", chunk: int = EXPAND_CHU
 
     Rows are first cut into chunks of at most `chunk` copies and the chunks are
     spread over tasks by a shuffle, so one row with a huge count is expanded by
-    many tasks instead of one.
+    many tasks instead of one. The shuffle has an explicit partition count (the
+    session's parallelism): chunk rows are tiny, and adaptive execution would
+    otherwise merge them into a few tasks before they are expanded.
     """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n = F.col(copies)
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns])
+    spread = chunks.repartition(tasks, F.col("_chunk"), *[F.col(c) for c in df.columns])
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")
 

@@ -166,3 +166,13 @@ def test_components_match_union_find(spark):
     ids = spark.createDataFrame(rows, "cosmos_customerid string, alternateid_type string, alternateid string")
     got = {r.cosmos_customerid: (r.component_id, r.component_size) for r in components.identity_components(ids).collect()}
     assert got == _union_find(rows)
+
+
+def test_a_hot_customer_is_expanded_by_many_tasks(spark):
+    # One identity owns 400,000 report rows, as a customer holding a third of all orders would.
+    df = spark.createDataFrame([("hot", 400_000), ("cold", 3)], "k string, copies long")
+    out = customers.expand_copies(df, chunk=50_000).withColumn("pid", F.spark_partition_id())
+    per_task = out.where(F.col("k") == "hot").groupBy("pid").count().collect()
+    assert sum(r["count"] for r in per_task) == 400_000
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) <= 400_000 // 2
