@@ -71,7 +71,7 @@ def format_epoch(ms: Column) -> Column:
 
 
 def as_of_time(as_of: str | _dt.datetime | None = None) -> Column:
-    """The reference instant for recency: the query start, to the second, unless given.
+    """The instant recency is measured against: the query start, to the second, unless given.
 
     A string is read as `yyyy-MM-dd HH:mm:ss` in the session time zone.
     """
