@@ -27,6 +27,8 @@ GAP_MS = 750
 # Action draw: r uniform in 1..ACTION_RANGE; event i is a purchase when i mod r is 0,
 # a cart add when it is 1, and a page view otherwise.
 ACTION_RANGE = 200
+# Events generated per task unless the caller sets the partition count.
+ROWS_PER_PARTITION = 2_000_000
 # Default first event time: 2024-03-01 00:00:00 UTC.
 DEFAULT_START_MS = 1_709_251_200_000
 
@@ -49,11 +51,14 @@ def generate_clickstream(
     """`records` synthetic activity events numbered 1..records (`event_no`).
 
     `products` and `referrers` are catalogues with `line_no` and `entry`;
-    entries are drawn uniformly over their lines.
+    entries are drawn uniformly over their lines. Without `num_partitions`, about
+    `ROWS_PER_PARTITION` events are generated per task.
     """
     if records < 0:
         raise ValueError("records must be >= 0")
     i = F.col("event_no")
+    if num_partitions is None:
+        num_partitions = max(spark.sparkContext.defaultParallelism, -(-records // ROWS_PER_PARTITION))
     base = spark.range(1, records + 1, numPartitions=num_partitions).withColumnRenamed("id", "event_no")
     step = F.lit(int(gap_ms) * int(time_multiplier)).cast("long")
     r = uniform_int(seed, "action", i, ACTION_RANGE) + 1

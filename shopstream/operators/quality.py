@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.times import is_epoch_text, MS_PER_HOUR
 from ..sources.feeds import FEED_WIDTHS, read_activity, with_fields
 from ..schemas import ORDER_FIELDS
+from ..session import broadcast_if_small
 from .activity import product_activity
 
 # Lines per chunk when a file's running maximum is computed in pieces.
@@ -94,12 +95,13 @@ def deduplicated_product_activity(lines: DataFrame, shift: int = 1) -> DataFrame
 def unknown_products(activity: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Products matching no catalogue entry exactly, with lines and first/last hour.
 
-    Activity is reduced to one row per product before it meets the catalogue.
+    Activity is reduced to one row per product before it meets the catalogue,
+    which is broadcast once a count shows it is small.
     """
     per_product = activity.groupBy("product").agg(
         F.count(F.lit(1)).alias("lines"), F.min("timestamp_hour").alias("first_hour"), F.max("timestamp_hour").alias("last_hour")
     )
-    entries = catalogue.select(F.col("entry").alias("product")).distinct()
+    entries = broadcast_if_small(catalogue.select(F.col("entry").alias("product")).distinct())
     return per_product.join(entries, "product", "left_anti")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.draws import uniform_int, uniform_unit
-from ..session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ..session import DEFAULT_BROADCAST_ROWS
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 0, key: str = "line_id") -> DataFrame:
@@ -26,11 +26,13 @@ def index_catalogue(catalogue: DataFrame, order: str = "line_no", value: str = "
     Line numbers that already run 1..n are used directly; otherwise lines are
     numbered in `order`, which needs one task and is meant for small catalogues.
     """
-    stats = catalogue.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    stats = catalogue.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(order).alias("distinct"), F.min(order).alias("lo"), F.max(order).alias("hi")
+    ).first()
     n = int(stats["n"])
     if n == 0:
         raise ValueError("the catalogue is empty")
-    if stats["lo"] == 1 and stats["hi"] == n and catalogue.select(order).distinct().count() == n:
+    if stats["lo"] == 1 and stats["hi"] == n and stats["distinct"] == n:
         indexed = catalogue.select((F.col(order) - 1).cast("long").alias("idx"), F.col(value).alias("value"))
     else:
         w = Window.orderBy(order)
@@ -50,10 +52,13 @@ def draw_from_catalogue(
     """Add column `name`: a catalogue entry drawn uniformly over the catalogue's lines
     (with replacement, so an entry on two lines is twice as likely).
 
-    The indexed catalogue is broadcast when a count shows it is small.
+    The indexed catalogue is broadcast when its counted size is within
+    `max_broadcast_rows`; a larger one is joined by a shuffle.
     """
     indexed, n = index_catalogue(catalogue)
-    side = broadcast_if_small(indexed.withColumnRenamed("value", name), max_broadcast_rows)
+    side = indexed.withColumnRenamed("value", name)
+    if n <= max_broadcast_rows:
+        side = F.broadcast(side)
     drawn = df.withColumn("_idx", uniform_int(seed, salt or name, F.col(key), n))
     return drawn.join(side, drawn["_idx"] == side["idx"], "inner").drop("_idx", "idx")
 
