@@ -2,7 +2,9 @@
 
 from .feeds import (
     FEED_WIDTHS,
+    bind_fields,
     field_counts,
+    filter_field_count,
     is_header,
     parse_feed,
     read_activity,
@@ -18,8 +20,10 @@ from .views import cached_result, register_views
 __all__ = [
     "FEED_WIDTHS",
     "append_tsv",
+    "bind_fields",
     "cached_result",
     "field_counts",
+    "filter_field_count",
     "is_header",
     "load_table",
     "parse_feed",

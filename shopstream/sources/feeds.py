@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.draws import empty_props
 from ..functions.fields import split_fields
 from ..functions.times import hour_bucket, is_epoch_text, require_epoch_text
 from ..schemas import ACTIVITY_FIELDS, IDENTITY_FIELDS, ORDER_FIELDS
@@ -40,19 +41,29 @@ def field_counts(lines: DataFrame) -> DataFrame:
     return with_fields(lines).select("line_id", f.alias("fields"), F.size(f).cast("int").alias("n_fields"))
 
 
-def _bind(names: Sequence[str]) -> list[Column]:
+def filter_field_count(fielded: DataFrame, n: int) -> DataFrame:
+    """Rows of a `with_fields` result whose line has exactly `n` fields; others are dropped silently."""
+    return fielded.where(F.size(F.col(_FIELDS)) == n)
+
+
+def bind_fields(names: Sequence[str]) -> list[Column]:
+    """Columns naming the split fields by position: field i becomes `names[i]`."""
     return [F.col(_FIELDS)[i].alias(n) for i, n in enumerate(names)]
 
 
-def parse_feed(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ("line_id",), guard: Column | None = None) -> DataFrame:
+def parse_feed(
+    lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ("line_id",), guard: Column | None = None, props: bool = False
+) -> DataFrame:
     """Keep lines with exactly `len(names)` fields and bind them to `names`.
 
     `guard`, a boolean over the field list, is evaluated only on lines of the
-    right width; it may fail the job.
+    right width; it may fail the job. `props=True` appends the empty
+    `inputProps` map that parsed records carry.
     """
     width = F.size(F.col(_FIELDS)) == len(names)
     cond = width if guard is None else F.when(width, guard).otherwise(F.lit(False))
-    return with_fields(lines).where(cond).select(*keep, *_bind(names))
+    extra = [empty_props().alias("inputProps")] if props else []
+    return with_fields(lines).where(cond).select(*keep, *bind_fields(names), *extra)
 
 
 def read_activity(lines: DataFrame, *, on_error: str = "fail", keep: Sequence[str] = ("line_id",), keep_ms: bool = False) -> DataFrame:
@@ -77,14 +88,14 @@ def read_activity(lines: DataFrame, *, on_error: str = "fail", keep: Sequence[st
     return rows.select(*out)
 
 
-def read_purchase_orders(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def read_purchase_orders(lines: DataFrame, keep: Sequence[str] = ("line_id",), props: bool = False) -> DataFrame:
     """Purchase order rows: 13 named string columns from 13-field lines."""
-    return parse_feed(lines, ORDER_FIELDS, keep=keep)
+    return parse_feed(lines, ORDER_FIELDS, keep=keep, props=props)
 
 
-def read_customer_identities(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def read_customer_identities(lines: DataFrame, keep: Sequence[str] = ("line_id",), props: bool = False) -> DataFrame:
     """Customer identity rows: 6 named string columns from 6-field lines."""
-    return parse_feed(lines, IDENTITY_FIELDS, keep=keep)
+    return parse_feed(lines, IDENTITY_FIELDS, keep=keep, props=props)
 
 
 def is_header(orders: DataFrame) -> Column:

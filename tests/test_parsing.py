@@ -89,3 +89,13 @@ def test_order_and_identity_widths(spark):
     assert len(rows) == 2
     assert rows[0].cosmos_customerid == "cosmos_customerid"
     assert rows[1].cosmos_customerid == "" and rows[1].channel_name == " SITE"
+
+
+def test_width_filter_binding_and_props(spark):
+    # Made-up lines for the test.
+    fielded = feeds.with_fields(line_table(spark, ["a\tb", "a\tb\tc", "x"]))
+    kept = feeds.filter_field_count(fielded, 2).select(*feeds.bind_fields(["first", "second"])).collect()
+    assert [tuple(r) for r in kept] == [("a", "b")]
+    header = tsv("cosmos_customerid", "alternateid", "alternateid_type", "customer_sourceid", "channel_name", "dt")
+    ids = feeds.read_customer_identities(line_table(spark, [header]), props=True).first()
+    assert ids.inputProps == {}
