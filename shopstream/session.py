@@ -20,6 +20,26 @@ log = logging.getLogger("shopstream")
 # A side is broadcast only when a count proves it holds at most this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Session settings for large clusters. Adaptive execution sizes shuffle
+# partitions from the data (start wide, coalesce to ~256 MB), splits skewed join
+# partitions, and switches joins to broadcast only from measured sizes. Scans
+# are cut into 256 MB splits. Streaming state lives in RocksDB so large state
+# (exact distinct visitors) spills to local disk instead of the heap. Apply
+# them when building the session, e.g.
+#     SparkSession.builder.config(map=CLUSTER_SETTINGS)
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
