@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -176,3 +178,21 @@ def test_a_hot_customer_is_expanded_by_many_tasks(spark):
     assert sum(r["count"] for r in per_task) == 400_000
     assert len(per_task) >= 4
     assert max(r["count"] for r in per_task) <= 400_000 // 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_of_the_identity_table_match_union_find(spark, folder):
+    import os
+
+    from shopstream.plans import jobs
+    from shopstream.sources import feeds, lines
+
+    from .conftest import tables_root
+
+    path = os.path.join(tables_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such table folder")
+    ids = feeds.read_customer_identities(lines.load_table(spark, path, "identity_lines")).collect()
+    rows = [(r.cosmos_customerid, r.alternateid_type, r.alternateid) for r in ids]
+    got = {r.cosmos_customerid: (r.component_id, r.component_size) for r in jobs.identity_components(spark, path).collect()}
+    assert got == _union_find(rows)

@@ -75,3 +75,23 @@ def test_sample_rows_bounds_and_reproducibility(spark, sf01):
     assert s1.select("line_id").distinct().count() == k
     s2 = sampling.sample_rows(raw.repartition(5), f, seed=9)
     assert sorted(r.line_id for r in s1.collect()) == sorted(r.line_id for r in s2.collect())
+
+
+def test_generated_lines_read_back_and_report(spark, sf001, tmp_dir):
+    from shopstream.functions import hour_bucket
+    from shopstream.plans import jobs
+    from shopstream.sources import feeds
+
+    records = 5000
+    target = f"{tmp_dir}/clicks"
+    produced = jobs.clickstream_producer(spark, sf001, target=target, records=records, seed=4)
+    assert produced.count() == records
+    events = jobs.generate_clickstream(spark, sf001, records=records, seed=4)
+    back = feeds.read_activity(lines.scan_lines(spark, target)).drop("line_id")
+    want = events.select(hour_bucket(F.col("timestamp_ms")).alias("timestamp_hour"), "referrer", "action", "prevPage", "visitor", "page", "product")
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in want.collect())
+    jobs.clickstream_producer(spark, sf001, target=target, records=records, seed=4)
+    assert spark.read.text(target).count() == 2 * records
+    report = jobs.synthetic_activity_report(spark, sf001, target=f"{tmp_dir}/chain", records=records, seed=4)
+    totals = report.agg(F.sum("purchase_count") + F.sum("add_to_cart_count") + F.sum("page_view_count")).first()[0]
+    assert totals == records
