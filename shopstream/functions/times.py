@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# First and last day of the supported date range.
+FIRST_DATE = "0001-01-01"
+LAST_DATE = "9999-12-31"
 
 # A signed 64-bit integer written as an optional sign and ASCII digits only.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -52,17 +55,23 @@ def hour_bucket(ms: Column) -> Column:
     return ms - (ms % F.lit(MS_PER_HOUR))
 
 
+def in_date_range(date: Column) -> Column:
+    """The date when it lies in 0001-01-01..9999-12-31, the range dates are kept in, else NULL."""
+    return F.when(date.between(F.lit(FIRST_DATE).cast("date"), F.lit(LAST_DATE).cast("date")), date)
+
+
 def epoch_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    """UTC calendar date of epoch milliseconds (NULL outside the supported date range)."""
+    days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).try_cast("int")
+    return in_date_range(F.date_from_unix_date(days))
 
 
 def shift_months(date: Column, months: int = 1) -> Column:
     """Move a date `months` ahead; a month's last day maps to the target month's last day,
-    any other day keeps its number, clipped to the target month's length."""
+    any other day keeps its number, clipped to the target month's length. A result
+    past 9999-12-31 is NULL."""
     moved = F.add_months(date, months)
-    return F.when(date == F.last_day(date), F.last_day(moved)).otherwise(moved)
+    return in_date_range(F.when(date == F.last_day(date), F.last_day(moved)).otherwise(moved))
 
 
 def format_epoch(ms: Column) -> Column:

@@ -22,9 +22,6 @@ DATE = "header_purchase_date"
 ATG_ID = "atg_id_1"
 RECENCY_MONTHS = (36, 24, 12)
 
-# Last day of the supported date range.
-MAX_DATE = "9999-12-31"
-
 # Rows each task produces when an identity row is repeated once per order.
 EXPAND_CHUNK = 100_000
 
@@ -82,11 +79,10 @@ def shifted_order_dates(orders: DataFrame, months: int = 1) -> DataFrame:
     A shift past 9999-12-31, the end of the supported date range, gives NULL.
     """
     ts = parse_purchase_time(F.col(DATE))
-    shifted = shift_months(F.col("purchase_date"), months)
     return (
         orders.select("line_id", F.to_date(ts).alias("purchase_date"))
         .where(F.col("purchase_date").isNotNull())
-        .select("line_id", "purchase_date", F.when(shifted <= F.lit(MAX_DATE).cast("date"), shifted).alias("shifted_date"))
+        .select("line_id", "purchase_date", shift_months(F.col("purchase_date"), months).alias("shifted_date"))
     )
 
 

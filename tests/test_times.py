@@ -28,6 +28,14 @@ def test_month_shift_keeps_month_ends(spark):
     assert got == dict(SHIFTS)
 
 
+def test_dates_outside_the_range_are_null(spark):
+    df = spark.createDataFrame([("9999-12-31",), ("9999-11-30",)], "d string")
+    got = dict(df.select("d", shift_months(F.to_date("d")).alias("s")).collect())
+    assert got == {"9999-12-31": None, "9999-11-30": dt.date(9999, 12, 31)}
+    far = spark.createDataFrame([(9_000_000_000_000_000_000,), (253_402_300_799_999,)], "ms long")
+    assert [r[0] for r in far.select(epoch_date(F.col("ms"))).collect()] == [None, dt.date(9999, 12, 31)]
+
+
 def test_hour_and_day_buckets(spark):
     df = spark.createDataFrame([(v,) for v in (-1, 0, 3599999, 3600000, -3600001, 86399999, -86400000)], "ms long")
     rows = df.select("ms", hour_bucket(F.col("ms")).alias("h"), epoch_date(F.col("ms")).alias("d")).collect()
