@@ -10,7 +10,6 @@ folder in the session's checkpoint folder unless given a target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from .. import session

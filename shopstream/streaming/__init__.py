@@ -1,6 +1,7 @@
 """Streaming jobs: reports and staging kept current as log files arrive."""
 
 from .jobs import (
+    latest_version,
     line_stream,
     read_result,
     start_hourly_actions,
@@ -10,6 +11,7 @@ from .jobs import (
 )
 
 __all__ = [
+    "latest_version",
     "line_stream",
     "read_result",
     "start_hourly_actions",

@@ -7,8 +7,9 @@ never counts a file twice:
 
 * the report streams keep running totals in Spark's state store (no watermark,
   so a line days behind the newest time still updates its bucket) and, after
-  every batch, replace the saved result with the complete current totals;
-  replaying a batch after a failure rewrites the same result;
+  every batch, save the complete current totals as a new result version;
+  readers take the newest completely written version, and replaying a batch
+  after a failure rewrites only its own version;
 * order staging appends every batch through Spark's Parquet file sink, whose
   commit log makes each row land exactly once.
 """
@@ -40,13 +41,39 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_P
     )
 
 
-def _replace_result(output: str) -> Callable[[DataFrame, int], None]:
+_VERSION = "batch-"
+
+
+def _version_path(output: str, batch_id: int) -> str:
+    return f"{output.rstrip('/')}/{_VERSION}{batch_id:012d}"
+
+
+def _write_version(output: str) -> Callable[[DataFrame, int], None]:
+    # Each batch writes the complete totals to its own folder; a replayed batch
+    # rewrites only that folder, and readers never see a half-written result.
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, output)
+        write_parquet(batch, _version_path(output, batch_id))
 
     return write
 
 
+def latest_version(spark: SparkSession, output: str) -> str | None:
+    """Path of the newest completely written result version under `output`, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [
+        st.getPath().getName()
+        for st in fs.listStatus(root)
+        if st.isDirectory()
+        and st.getPath().getName().startswith(_VERSION)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return f"{output.rstrip('/')}/{max(done)}" if done else None
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -59,7 +86,7 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 def _totals_query(totals: DataFrame, checkpoint: str, output: str, name: str, available_now: bool) -> StreamingQuery:
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(_replace_result(output)).start()
+    return writer.foreachBatch(_write_version(output)).start()
 
 
 def start_hourly_actions(
@@ -114,5 +141,7 @@ def start_order_staging(
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    """The saved result of a report stream, or the rows staged by order staging."""
-    return spark.read.parquet(output)
+    """The latest complete result of a report stream, or the rows staged by order
+    staging (the file sink's commit log decides which files count)."""
+    version = latest_version(spark, output)
+    return spark.read.parquet(version or output)

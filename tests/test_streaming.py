@@ -63,3 +63,12 @@ def test_order_staging_lands_each_line_once(spark, sf001, tmp_dir):
     # Running again with nothing new changes nothing.
     stream.start_order_staging(spark, f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out")
     assert stream.read_result(spark, f"{tmp_dir}/out").count() == got.count()
+
+
+def test_a_half_written_result_version_is_ignored(spark, tmp_dir):
+    out = f"{tmp_dir}/result"
+    spark.range(3).write.parquet(f"{out}/batch-000000000001")
+    # A newer version whose write never finished: no commit marker.
+    spark.range(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch-000000000002")
+    assert stream.latest_version(spark, out).endswith("batch-000000000001")
+    assert stream.read_result(spark, out).count() == 3
