@@ -72,3 +72,22 @@ def test_a_half_written_result_version_is_ignored(spark, tmp_dir):
     spark.range(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch-000000000002")
     assert stream.latest_version(spark, out).endswith("batch-000000000001")
     assert stream.read_result(spark, out).count() == 3
+
+
+def test_a_batch_replayed_after_a_crash_counts_once(spark, sf001, tmp_dir):
+    import os
+
+    table = lines.load_table(spark, sf001, "weblog_lines")
+    source, checkpoint, output = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    days = days_of(table)
+    land(table, source, days)
+    stream.start_incremental_product_activity(spark, source, checkpoint, output, files_per_batch=10)
+    # Forget that the last batch committed, as if the job died right after writing its result.
+    commits = f"{checkpoint}/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    stream.start_incremental_product_activity(spark, source, checkpoint, output, files_per_batch=10)
+    assert same(stream.read_result(spark, output), activity.product_activity(feeds.read_activity(table)))
