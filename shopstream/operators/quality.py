@@ -30,7 +30,12 @@ def scan_log_lines(lines: DataFrame) -> DataFrame:
 def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = [
         with_fields(df.select("line_id", "file_name", "line")).select(
-            F.lit(src).alias("source"), "line_id", "file_name", "line", F.size("_fields").cast("int").alias("n_fields")
+            F.lit(src).alias("source"),
+            "line_id",
+            "file_name",
+            "line",
+            F.size("_fields").cast("int").alias("n_fields"),
+            F.lit(FEED_WIDTHS[src]).alias("expected"),
         )
         for src, df in feeds.items()
     ]
@@ -40,26 +45,19 @@ def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _expected(source) -> F.Column:
-    expr = None
-    for src, width in FEED_WIDTHS.items():
-        expr = (F.when(source == src, F.lit(width)) if expr is None else expr.when(source == src, F.lit(width)))
-    return expr
-
-
 def field_count_profile(feeds: dict[str, DataFrame]) -> DataFrame:
     """Lines per (source, file, field count), and whether that count is accepted.
 
     `feeds` maps a source name ('activity', 'order', 'identity') to its line table.
     """
-    counted = _tagged(feeds).groupBy("source", "file_name", "n_fields").agg(F.count(F.lit(1)).alias("lines"))
-    return counted.withColumn("accepted", F.col("n_fields") == _expected(F.col("source")))
+    counted = _tagged(feeds).groupBy("source", "file_name", "n_fields", "expected").agg(F.count(F.lit(1)).alias("lines"))
+    return counted.select("source", "file_name", "n_fields", "lines", (F.col("n_fields") == F.col("expected")).alias("accepted"))
 
 
 def malformed_lines(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every line whose field count differs from its feed's expected count."""
     tagged = _tagged(feeds)
-    return tagged.where(F.col("n_fields") != _expected(F.col("source"))).select("source", "line_id", "file_name", "line", "n_fields")
+    return tagged.where(F.col("n_fields") != F.col("expected")).select("source", "line_id", "file_name", "line", "n_fields")
 
 
 def activity_time_validation(lines: DataFrame) -> DataFrame:
