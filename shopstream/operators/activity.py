@@ -115,16 +115,17 @@ def page_transitions(activity: DataFrame) -> DataFrame:
     )
 
 
-def product_conversion_rates(activity: DataFrame) -> DataFrame:
-    """Views, cart adds and purchases per product over all time, with rates per view."""
-    counts = action_counts(activity, ["product"])
+def conversion_rates(activity: DataFrame, key: str) -> DataFrame:
+    """Views, cart adds and purchases per `key` value over all time, with cart and
+    purchase rates per view (NULL without views)."""
+    counts = action_counts(activity, [key])
     views = F.col("page_view_count")
 
     def rate(c: str) -> Column:
         return F.when(views != 0, F.col(c).cast("double") / views.cast("double"))
 
     return counts.select(
-        "product",
+        key,
         "page_view_count",
         "add_to_cart_count",
         "purchase_count",
@@ -133,6 +134,16 @@ def product_conversion_rates(activity: DataFrame) -> DataFrame:
     )
 
 
+def product_conversion_rates(activity: DataFrame) -> DataFrame:
+    """Views, cart adds and purchases per product over all time, with rates per view."""
+    return conversion_rates(activity, "product")
+
+
+def referrer_conversion_rates(activity: DataFrame) -> DataFrame:
+    """Views, cart adds and purchases per traffic source over all time, with rates per view."""
+    return conversion_rates(activity, "referrer")
+
+
 def top_products_daily(activity: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day, the products ranked in the top `k` by purchases, ties kept.
 

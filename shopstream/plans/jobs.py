@@ -111,6 +111,11 @@ def product_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.product_conversion_rates(_activity(spark, tables_dir))
 
 
+def referrer_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referrer: views, cart adds, purchases and rates relative to views."""
+    return act.referrer_conversion_rates(_activity(spark, tables_dir))
+
+
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, the ten products with the most purchases, ties kept."""
     return act.top_products_daily(_activity(spark, tables_dir))
