@@ -143,3 +143,19 @@ def test_bad_time_fails_report(spark):
     with pytest.raises(PySparkException):
         activity.product_activity(feeds.read_activity(bad)).collect()
     assert quality.activity_time_validation(bad).count() == 1
+
+
+def test_scanned_text_lines_keep_file_order(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "logs")
+    os.makedirs(folder)
+    for k in range(3):
+        with open(os.path.join(folder, f"part-{k}.tsv"), "w") as f:
+            f.write("".join(f"{k}-{i}\n" for i in range(200)))
+    rows = lines.scan_lines(spark, folder).collect()
+    assert len(rows) == 600
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append((r.line_id, int(r.line.split("-")[1])))
+    assert len(by_file) == 3
+    for pairs in by_file.values():
+        assert [n for _, n in sorted(pairs)] == list(range(200))
