@@ -81,13 +81,13 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def deduplicated_product_activity(lines: DataFrame, shift: int = 1) -> DataFrame:
     """The daily product report counting each distinct line text once.
 
-    Identical texts parse to identical rows, so duplicates are dropped by line
-    text after parsing; the dedup shuffle is keyed by the whole text and spreads
-    evenly, whatever the product skew.
+    Identical texts parse to identical rows, so the raw texts are made distinct
+    first and each distinct text is parsed once. The dedup shuffle carries only
+    the text, is keyed by it and spreads evenly, whatever the product skew; a
+    bad time in any kept line still fails the job.
     """
-    activity = read_activity(lines, keep=("line_id", "line"))
-    distinct = activity.dropDuplicates(["line"]).drop("line")
-    return product_activity(distinct, shift)
+    distinct = lines.select("line").distinct()
+    return product_activity(read_activity(distinct, keep=()), shift)
 
 
 def unknown_products(activity: DataFrame, catalogue: DataFrame) -> DataFrame:
