@@ -1,9 +1,9 @@
-"""Run one job from the command line, e.g. with spark-submit:
+"""Run one job from the command line:
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        -m shopstream product_activity_report /data/tables --output /data/reports/daily
+    python -m shopstream product_activity_report /data/tables --output /data/reports/daily
 
-Without `--output` the first rows are printed.
+Cluster settings (master, `spark.checkpoint.dir`, ...) come from spark-defaults.conf
+or PYSPARK_SUBMIT_ARGS. Without `--output` the first rows are printed.
 """
 
 from __future__ import annotations
