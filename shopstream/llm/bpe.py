@@ -3,7 +3,7 @@
 Texts are cut into words as the file's pre-tokenizer does. New words are encoded together, one row
 per word: a segment tree over the ranks of a word's adjacent pairs has the leftmost pair of lowest
 rank at its root. Merging it changes three leaves, each updated in logarithmic time, until no pair
-can be merged. Words are remembered within a task, so that each is encoded once.
+can be merged. Words are remembered within a task.
 
 Files with a lower-casing NFC normalizer, byte-level characters and word ends are supported.
 """
@@ -11,8 +11,9 @@ Files with a lower-casing NFC normalizer, byte-level characters and word ends ar
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from ..sources.lines import load_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Words remembered by a task; past that it starts anew, which changes no result.
+# Distinct pieces of text remembered by a task; past that it starts anew, which changes no result.
 REMEMBERED_WORDS = 2_000_000
 # Leaves of the segment trees that are built at a time.
-TREE_LEAVES = 1 << 20
+TREE_LEAVES = 1 << 16
 
 _NONE = np.int64(2**62)
 
@@ -69,8 +70,8 @@ class Vocabulary:
         return np.where((self.pairs[place] == key) & (left >= 0) & (right >= 0), self.ranks[place], _NONE), place
 
 
-def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> list[np.ndarray]:
-    """The ids of some words of at most equal tree size, all merged side by side."""
+def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> list[bytes]:
+    """The ids of some words of similar length, merged side by side, as little-endian 32-bit integers."""
     lengths = np.array([len(w) for w in words])
     rows, size = np.arange(len(words)), 1 << max(int(lengths.max()) - 1, 0).bit_length()
     ids = np.full((len(words), size + 1), -1, np.int64)
@@ -116,65 +117,72 @@ def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> list[np.ndarray]:
             update(active[has], left[has], leaf(active[has], left[has]))
         active = active[tree[active, 1] < _NONE]
     kept = ids >= 0
-    return np.split(ids[kept], np.cumsum(kept.sum(1))[:-1])
+    flat, ends = ids[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(1))).tolist()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Encoder:
-    """Encodes and decodes texts with one vocabulary, remembering the words it has seen."""
+    """Encodes and decodes texts with one vocabulary, remembering what it has encoded.
+
+    ASCII white space always ends a word and is dropped, so texts are first cut there; normalizing
+    and the vocabulary's own pattern are then applied to each distinct piece.
+    """
 
     def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_WORDS):
         self.vocabulary, self.remembered = vocabulary, remembered
-        self.words = regex.compile(vocabulary.pattern)
-        self.split = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.ids: dict[str, bytes] = {}
-
-    def cut(self, text: str) -> list[str]:
-        """The words of a text and, in their places, its special tokens."""
-        if self.split is None or not self.split.search(text):
-            return self.words.findall(self.normal(text))
-        out = []
-        for k, part in enumerate(self.split.split(text)):
-            out += [part] if k % 2 else self.words.findall(self.normal(part))
-        return out
+        self.pattern = regex.compile(vocabulary.pattern)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+        self.pieces: dict[bytes, bytes] = {}
+        self.words = {t: np.array([i], "<u4").tobytes() for t, i in vocabulary.special.items()}
+
+    def cut(self, piece: bytes) -> list[str]:
+        """The words of a piece of text and, in their places, its special tokens."""
+        text = piece.decode()
+        if self.special is None or b"<" not in piece:
+            return self.pattern.findall(self.normal(text))
+        parts = self.special.split(text)
+        return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self.pattern.findall(self.normal(part)))]
 
     @staticmethod
     def normal(text: str) -> str:
         # Lower case is taken character by character, so a final capital sigma is no special case.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
-    def learn(self, words: Iterable[str]) -> None:
-        new = set(words).difference(self.ids)
-        if len(self.ids) + len(new) > self.remembered:
-            self.ids.clear()
-            new = set(words)
-        for word in new & self.vocabulary.special.keys():
-            self.ids[word] = np.array([self.vocabulary.special[word]], "<u4").tobytes()
-        ordered = sorted(((w.encode(), w) for w in new - self.vocabulary.special.keys()), key=lambda x: len(x[0]))
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Encode the pieces that are not yet known."""
+        if len(self.pieces) + len(pieces) > self.remembered:
+            self.pieces.clear()
+            self.words = {t: np.array([i], "<u4").tobytes() for t, i in self.vocabulary.special.items()}
+        new = {p: self.cut(p) for p in pieces if p not in self.pieces}
+        words = {w for cut in new.values() for w in cut}.difference(self.words)
+        coded = sorted(((w.encode(), w) for w in words), key=lambda x: len(x[0]))
         start = 0
-        while start < len(ordered):
-            size = 1 << max(len(ordered[start][0]) - 1, 0).bit_length()
-            stop = start
-            while stop < len(ordered) and len(ordered[stop][0]) <= size and (stop - start) * size < TREE_LEAVES:
+        while start < len(coded):
+            size = 1 << max(len(coded[start][0]) - 1, 0).bit_length()
+            stop = start + 1
+            while stop < len(coded) and len(coded[stop][0]) <= size and (stop - start) * size < TREE_LEAVES:
                 stop += 1
-            for (_, word), ids in zip(ordered[start:stop], merge_words(self.vocabulary, [w for w, _ in ordered[start:stop]])):
-                self.ids[word] = ids.astype("<u4").tobytes()
+            part = coded[start:stop]
+            self.words.update(zip([w for _, w in part], merge_words(self.vocabulary, [w for w, _ in part])))
             start = stop
+        ids = self.words.__getitem__
+        self.pieces.update((p, b"".join(map(ids, cut))) for p, cut in new.items())
 
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         held, length = [], 0
         for k, text in enumerate(texts):
-            held.append(self.cut(text))
+            held.append(text.encode().split())
             length += len(held[-1])
             if length > 1_000_000 or k == len(texts) - 1:
-                self.learn(w for words in held for w in words)
-                for words in held:
-                    yield b"".join(map(self.ids.__getitem__, words))
+                self.learn(set().union(*held))
+                for pieces in held:
+                    yield b"".join(map(self.pieces.__getitem__, pieces))
                 held, length = [], 0
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids: their tokens, joined by spaces."""
-        return " ".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(map(self.vocabulary.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -223,3 +231,9 @@ def token_digests(documents: DataFrame, vocabulary_path: str, id: str = "doc_id"
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(documents.sparkSession, vocabulary_path))
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.mapInArrow(partial(_decoded, vocabulary=vocabulary), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all `documents`, decode them again, and return digests of both."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_digests(load_table(spark, sf_dir, "documents"), os.path.join(folder, VOCABULARY))
