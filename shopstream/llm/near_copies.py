@@ -9,10 +9,13 @@ when the Jaccard similarity of their sets is 0.75 or more. The steps:
    `MIN_SHARED` retained values (fewer for small sets, whose sketch is the whole set). So if every
    node is listed only under its rarest values, all but `MIN_SHARED` - 1 of those it shares with any
    other node, linked nodes still meet in a list, and passages that many documents quote make no pairs.
-3. Each node is compared with the list head it meets most often. That joins large groups of
-   copies by one link per node; only nodes that still lie in different groups are then paired.
-4. A sketch of the union estimates each pair's similarity, and the full sets decide.
-5. Groups are the connected components of the links.
+3. Each node is compared with one head: of the lists' most connected nodes, the one it meets most
+   often. That joins large groups of copies by one link per node.
+4. A node x that is not linked to its head h can be linked to a set no smaller than h only if they share
+   a shingle that h lacks, because h already holds too few of x's. Such nodes are looked up by those
+   shingles, which are rare. All other nodes of a list that still lie in different groups are paired.
+5. A sketch of the union estimates each pair's similarity, and the full sets decide.
+6. Groups are the connected components of the links.
 
 A pair of large sets at exactly 0.75 shares fewer than 28 of 64 retained values with a
 probability below one in a million; no other step loses a link.
@@ -96,25 +99,54 @@ def _lists(nodes: DataFrame) -> DataFrame:
     return rare.select(F.col("h.value").alias("value"), "node", "n")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (`a`, `b`) whose similarity is high enough: estimated on the sketch of the
-    union, then computed on the full sets, which are made again for the nodes that need them."""
-    sketch = nodes.select("node", "sketch", "doc_id")
-    both = pairs.join(sketch.toDF("a", "sketch_a", "doc_a"), "a").join(sketch.toDF("b", "sketch_b", "doc_b"), "b")
+    union, then computed on the full sets."""
+    sketch = nodes.select("node", "sketch")
+    both = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     common = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b"))
-    likely = saved(both.where(common >= F.least(F.ceil(F.size(union) * MIN_PERCENT / 100), F.lit(MIN_SHARED))).select("a", "b", "doc_a", "doc_b"), "likely-pairs")
-    needed = likely.select(F.col("doc_a").alias("doc_id")).union(likely.select("doc_b")).distinct()
-    texts = documents.join(broadcast_if_small(needed), "doc_id", "left_semi").select("text")
-    sets = saved(texts.mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
-    full = likely.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    likely = both.where(common >= F.least(F.ceil(F.size(union) * MIN_PERCENT / 100), F.lit(MIN_SHARED))).select("a", "b")
+    full = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     same = F.size(F.array_intersect("set_a", "set_b"))
     return full.where(100 * same >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - same)).select("a", "b")
 
 
+def _heads(lists: DataFrame) -> DataFrame:
+    """`a`, `b`: for every node but some heads themselves, the head it meets most often."""
+    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("nodes"))
+    connected = lists.join(sizes, "value").groupBy("node").agg(F.sum("nodes").alias("met"))
+    ranked = lists.join(connected, "node")
+    heads = ranked.groupBy("value").agg(F.max(F.struct("met", "node")).alias("h")).select("value", F.col("h.node").alias("b"))
+    met = lists.join(heads, "value").where("node != b").groupBy(F.col("node").alias("a"), "b").count()
+    return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", "m.b")
+
+
+def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups that may be linked although neither is the other's head."""
+    group = lists.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("grp", "node").alias("grp"))
+    off = saved(heads.join(links, ["a", "b"], "left_anti").join(nodes.select(F.col("node").alias("b"), F.col("n").alias("head_n")), "b"), "off-head")
+    rows = lists.join(group, "node").join(off.select(F.col("a").alias("node"), "head_n"), "node", "left")
+    mixed = rows.groupBy("value").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("value")
+    rows = saved(rows.join(mixed, "value", "left_semi"), "mixed-lists")
+    left, right = rows.toDF("value", "a", "n_a", "grp_a", "head_a"), rows.toDF("value", "b", "n_b", "grp_b", "head_b")
+    # Nodes that are linked to their head, or have none, meet all others here.
+    paired = left.join(right, "value").where(
+        (F.col("grp_a") != F.col("grp_b")) & (F.col("a") < F.col("b"))
+        & (100 * F.col("n_a") >= MIN_PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= MIN_PERCENT * F.col("n_a"))
+        & F.coalesce(F.col("n_b") < F.col("head_a"), F.lit(True)) & F.coalesce(F.col("n_a") < F.col("head_b"), F.lit(True))
+    ).select("a", "b")
+    own = off.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    own = own.select("a", F.explode(F.array_except("set_a", "set_b")).alias("shingle")).join(group.toDF("a", "grp_a"), "a")
+    held = sets.select(F.col("node").alias("b"), F.explode("shingles").alias("shingle")).join(group.toDF("b", "grp_b"), "b")
+    shared = own.join(held, "shingle").where("grp_a != grp_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return paired.union(shared).distinct()
+
+
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.toDF("src", "dst")
-    return connected_components(edges.select(F.col("src").alias("node")), edges).select("node", F.col("component_id").alias("grp"))
+    ends = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
+    return connected_components(ends, edges).select("node", F.col("component_id").alias("grp"))
 
 
 def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,21 +170,13 @@ def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
         "sketched-sets",
     )
     lists = saved(_lists(nodes), "inverted-lists")
-    heads = lists.groupBy("value").agg(F.min("node").alias("b"))
-    met = lists.join(heads, "value").where("node != b").groupBy(F.col("node").alias("a"), "b").count()
-    first = met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", "m.b")
-    links = saved(_links(first, nodes, documents), "first-links")
-    grouped = lists.join(_groups(nodes, links), "node", "left").withColumn("grp", F.coalesce("grp", "node"))
-    grouped = saved(grouped, "grouped-lists")
-    mixed = grouped.groupBy("value").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("value")
-    left = grouped.join(mixed, "value", "left_semi")
-    apart = (
-        left.toDF("value", "a", "n_a", "grp_a").join(left.toDF("value", "b", "n_b", "grp_b"), "value")
-        .where((F.col("grp_a") != F.col("grp_b")) & (F.col("a") < F.col("b")))
-        .where((100 * F.col("n_a") >= MIN_PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= MIN_PERCENT * F.col("n_a")))
-        .select("a", "b").distinct()
-    )
-    links = links.unionByName(saved(_links(apart, nodes, documents), "further-links"))
+    listed = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("doc_id")
+    texts = documents.join(broadcast_if_small(listed), "doc_id", "left_semi").select("text")
+    sets = saved(texts.mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+    heads = saved(_heads(lists), "heads")
+    links = saved(_links(heads, nodes, sets), "head-links")
+    further = _further_pairs(lists, heads, links, _groups(nodes, links), nodes, sets)
+    links = links.unionByName(saved(_links(further, nodes, sets), "further-links"))
     members = nodes.select("node", "doc_id").join(_groups(nodes, links), "node", "left")
     members = members.select("node", "doc_id", F.coalesce("grp", "node").alias("grp"))
     least = members.groupBy("grp").agg(F.min("doc_id").alias("component_id"))
