@@ -27,7 +27,7 @@ from ..sources.lines import load_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct pieces of text remembered by a task; past that it starts anew, which changes no result.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 # Leaves of the segment trees that are built at a time.
 TREE_LEAVES = 1 << 16
 
