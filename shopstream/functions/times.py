@@ -21,9 +21,9 @@ LAST_DATE = "9999-12-31"
 # A signed 64-bit integer written as an optional sign and ASCII digits only.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-# year-month-day with a 4-digit year and 1-2 digit month and day, optionally
+# year-month-day with a 4-digit year from 0001 and 1-2 digit month and day, optionally
 # followed by a space or T and hh:mm[:ss]; white space around it is ignored.
-_PURCHASE_TIME = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?\s*\z"
+_PURCHASE_TIME = r"^\s*((?!0000)[0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}):([0-5][0-9])(?::([0-5][0-9]))?)?\s*\z"
 
 
 def is_epoch_text(text: Column) -> Column:
@@ -62,8 +62,9 @@ def in_date_range(date: Column) -> Column:
 
 def epoch_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds (NULL outside the supported date range)."""
-    days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).try_cast("int")
-    return in_date_range(F.date_from_unix_date(days))
+    rest = ms % F.lit(MS_PER_DAY)  # has the sign of ms, so that taking it off cannot overflow
+    days = ((ms - rest) / F.lit(MS_PER_DAY)).cast("long") - F.when(rest < 0, 1).otherwise(0)
+    return in_date_range(F.date_from_unix_date(days.try_cast("int")))
 
 
 def shift_months(date: Column, months: int = 1) -> Column:

@@ -177,3 +177,28 @@ def approx_daily_visitors(activity: DataFrame, lg_k: int = DAILY_VISITORS_LG_K)
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("lines"), approx_distinct("visitor", lg_k).alias("visitors"))
     )
+
+
+def abandoned_carts(activity: DataFrame) -> DataFrame:
+    """Visitors' products whose last cart event is an addition, with its time and all additions.
+
+    Needs `timestamp_ms` and `line_id`; the greater line_id is the later event at the same time."""
+    cart = activity.where(F.col("action").isin("add_to_cart", "remove_from_cart", "purchase"))
+    last = F.max(F.struct("timestamp_ms", "line_id", "action"))
+    pairs = cart.groupBy("visitor", "product").agg(last.alias("last"), F.count_if(F.col("action") == "add_to_cart").alias("add_to_cart_count"))
+    return pairs.where("last.action = 'add_to_cart'").select("visitor", "product", F.col("last.timestamp_ms").alias("added_ms"), "add_to_cart_count")
+
+
+def visitor_retention(activity: DataFrame) -> DataFrame:
+    """Per week of first visits and week after it, how many of those visitors were there again.
+
+    Weeks start on Monday (UTC). Activity is reduced to visitors' weeks before the visitors are counted."""
+    day = epoch_date(F.col("timestamp_hour"))
+    weeks = activity.select("visitor", F.date_trunc("week", day).cast("date").alias("week")).distinct()
+    seen = weeks.groupBy("visitor").agg(F.min("week").alias("first_week"), F.collect_list("week").alias("weeks"))
+    later = seen.select("first_week", F.explode("weeks").alias("week")).groupBy("first_week", "week").agg(F.count(F.lit(1)).alias("visitors"))
+    cohorts = later.where("week = first_week").select("first_week", F.col("visitors").alias("cohort_size"))
+    return later.join(cohorts, "first_week").select(
+        "first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later"), "cohort_size", "visitors",
+        (F.col("visitors") / F.col("cohort_size")).alias("retention"),
+    )

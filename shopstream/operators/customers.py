@@ -246,3 +246,12 @@ def identities_without_orders(identities: DataFrame, orders: DataFrame) -> DataF
     return identities.join(customers, CUSTOMER, "left_anti").select(
         "line_id", CUSTOMER, "alternateid", "alternateid_type", "channel_name"
     )
+
+
+def identity_order_counts(identities: DataFrame, orders: DataFrame, id_type: str = ATG_ID) -> DataFrame:
+    """Every identity row of type `id_type` with the number of order rows of its customer, 0 without any."""
+    counts = orders.groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("orders"))
+    typed = identities.where(_is_atg(identities, id_type)).select("line_id", CUSTOMER, F.col("alternateid").alias("atg_id"), "channel_name")
+    return typed.join(counts, CUSTOMER, "left").select(
+        "line_id", CUSTOMER, "atg_id", "channel_name", F.coalesce("orders", F.lit(0).cast("long")).alias("orders")
+    )

@@ -110,9 +110,7 @@ def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines
     The running maximum is computed in two levels so that no file is handled by
     one task: lines are cut into chunks of `line_id` ranges, each chunk's maximum
     is carried into the chunks after it, and the running maximum inside a chunk
-    only spans that chunk. The parsed lines are hash-partitioned by (file, chunk)
-    once; the chunk maxima and the in-chunk window both use that partitioning,
-    so the log is scanned and shuffled once.
+    only spans that chunk. A lateness beyond the largest 64-bit integer is reported as that.
     """
     act = (
         read_activity(lines, keep=("line_id", "file_name"), keep_ms=True)
@@ -129,7 +127,7 @@ def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines
     return seen.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(late).alias("late_lines"),
-        F.coalesce(F.max(F.when(late, behind)), F.lit(0)).cast("long").alias("max_lateness_ms"),
+        F.least(F.coalesce(F.max(F.when(late, behind)), F.lit(0)), F.lit(2**63 - 1)).cast("long").alias("max_lateness_ms"),
     )
 
 

@@ -17,8 +17,8 @@ from ..operators import activity as act
 from ..operators import components, generate, quality, sampling, sketches
 from ..operators import customers as cust
 from ..operators import orders as orders_op
-from ..schemas import ACTIVITY_FIELDS, ORDER_FIELDS
-from ..sources import feeds, lines, parquet, tsv
+from ..schemas import ACTIVITY_FIELDS, IDENTITY_FIELDS, ORDER_FIELDS
+from ..sources import feeds, lines, parquet, tsv, views
 
 WEBLOG = "weblog_lines"
 ORDERS = "order_lines"
@@ -135,11 +135,45 @@ def overwrite_parquet_result(spark: SparkSession, tables_dir: str, target: str |
     """Save the daily product report twice to one target, replacing, and read it back."""
     path = _target(spark, target, "overwrite_parquet_result")
     report = act.product_activity(_activity(spark, tables_dir))
-    parquet.write_parquet(report, path)
-    parquet.write_parquet(report, path)
+    with views.cached_result(report) as computed:
+        parquet.write_parquet(computed, path)
+        parquet.write_parquet(computed, path)
     return spark.read.parquet(path)
 
 
+def text_log_activity_report(spark: SparkSession, log_path: str, target: str | None = None) -> DataFrame:
+    """The daily product report from a folder of raw log text files, saved as Parquet and read back."""
+    report = act.product_activity(feeds.read_activity(lines.scan_lines(spark, log_path)))
+    return parquet.stage_table(report, _target(spark, target, "text_log_activity_report"))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that visitors put in their cart and left there."""
+    return act.abandoned_carts(_activity(spark, tables_dir, keep=("line_id",), keep_ms=True))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the visitors first seen in a week come back in each later week."""
+    return act.visitor_retention(_activity(spark, tables_dir))
+
+
+# The pages that visitors from each outside referrer land on.
+LANDING_PAGES = """
+    SELECT referrer, page, count(*) AS lines, count(DISTINCT visitor) AS visitors
+    FROM activity WHERE NOT referrer <=> 'Internal' GROUP BY referrer, page
+"""
+
+
+def feeds_as_sql_tables(spark: SparkSession, tables_dir: str, query: str = LANDING_PAGES) -> DataFrame:
+    """The result of any SQL query over the parsed feeds `activity`, `purchase_order_t` and `customer_identity_t`."""
+    views.register_views(
+        activity=shifted_activity(spark, tables_dir).drop("line_id"),
+        purchase_order_t=_orders(spark, tables_dir).select(*ORDER_FIELDS),
+        customer_identity_t=_identities(spark, tables_dir).select(*IDENTITY_FIELDS),
+    )
+    return spark.sql(query)
+
+
 
 # --- purchase orders and identities ------------------------------------------
 
@@ -256,6 +290,11 @@ def identities_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     return cust.identities_without_orders(_identities(spark, tables_dir), _orders(spark, tables_dir))
 
 
+def identity_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per `atg_id_1` identity row."""
+    return cust.identity_order_counts(_identities(spark, tables_dir), _orders(spark, tables_dir))
+
+
 # --- raw line quality ----------------------------------------------------------
 
 

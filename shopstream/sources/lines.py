@@ -16,13 +16,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Scan text files into a line table; lines keep their terminator-free text.
+    """Scan text files into a line table. Lines end at line feeds alone, so a carriage return stays in its line.
 
     `line_id` grows with the position in each file (files are split in order and
     ids are assigned per split in order), so it is ascending within a file.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.option("recursiveFileLookup", "true").text(paths)
+    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
     return df.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

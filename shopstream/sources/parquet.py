@@ -50,7 +50,7 @@ def stage_table(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
     Never point `path` at data that `df` still reads: the write replaces it.
     """
     write_parquet(df, path)
-    staged = read_parquet_merged(df.sparkSession, path)
+    staged = df.sparkSession.read.parquet(path)
     if view:
         staged.createOrReplaceTempView(view)
     return staged

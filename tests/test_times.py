@@ -62,6 +62,9 @@ def test_hour_and_day_buckets(spark):
         ("24-03-01", None),
         ("2024-03", None),
         ("2024-03-04 8:54", None),
+        ("2024-01-31 23:59:60", None),
+        ("0000-01-01", None),
+        ("0002-01-01", dt.datetime(2, 1, 1)),
     ],
 )
 def test_purchase_date_parsing(spark, text, expected):
@@ -85,3 +88,8 @@ def test_months_since_matches_calendar_rule(spark):
     as_of_end = as_of_time("2024-04-30 00:00:00")
     df2 = spark.createDataFrame([("2024-02-29 13:00:00",)], "t string")
     assert df2.select(months_since(parse_purchase_time(F.col("t")), as_of_end)).first()[0] == 2.0
+
+
+def test_dates_of_the_extreme_epoch_times_are_null(spark):
+    df = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "ms long")
+    assert [r.d for r in df.select(epoch_date(F.col("ms")).alias("d")).collect()] == [None, None]
