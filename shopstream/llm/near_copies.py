@@ -11,9 +11,10 @@ when the Jaccard similarity of their sets is 0.75 or more. The steps:
    other node, linked nodes still meet in a list, and passages that many documents quote make no pairs.
 3. Each node is compared with one head: of the lists' most connected nodes, the one it meets most
    often. That joins large groups of copies by one link per node.
-4. A node x that is not linked to its head h can be linked to a set no smaller than h only if they share
-   a shingle that h lacks, because h already holds too few of x's. Such nodes are looked up by those
-   shingles, which are rare. All other nodes of a list that still lie in different groups are paired.
+4. If a node is not linked to its head, the head holds few of its shingles, as a rule too few for a link
+   with any other set. So links to others need a shingle that the head lacks; such nodes are looked up
+   by those shingles, which are rare. Where the head's count leaves a link possible, and among nodes that
+   are linked to their heads, those that meet in a list and still lie in different groups are paired.
 5. A sketch of the union estimates each pair's similarity, and the full sets decide.
 6. Groups are the connected components of the links.
 
@@ -122,22 +123,31 @@ def _heads(lists: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", "m.b")
 
 
-def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different groups that may be linked although neither is the other's head."""
     group = lists.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("grp", "node").alias("grp"))
-    off = saved(heads.join(links, ["a", "b"], "left_anti").join(nodes.select(F.col("node").alias("b"), F.col("n").alias("head_n")), "b"), "off-head")
-    rows = lists.join(group, "node").join(off.select(F.col("a").alias("node"), "head_n"), "node", "left")
+    off = heads.join(links, ["a", "b"], "left_anti").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    off = saved(off.select("a", F.size("set_a").alias("n"), F.size(F.array_intersect("set_a", "set_b")).alias("in_head"), F.array_except("set_a", "set_b").alias("own")), "off-head")
+    rows = lists.join(group, "node").join(off.select(F.col("a").alias("node"), "in_head"), "node", "left")
     mixed = rows.groupBy("value").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("value")
     rows = saved(rows.join(mixed, "value", "left_semi"), "mixed-lists")
-    left, right = rows.toDF("value", "a", "n_a", "grp_a", "head_a"), rows.toDF("value", "b", "n_b", "grp_b", "head_b")
-    # Nodes that are linked to their head, or have none, meet all others here.
+    left, right = rows.toDF("value", "a", "n_a", "grp_a", "in_head_a"), rows.toDF("value", "b", "n_b", "grp_b", "in_head_b")
+    # Without a shingle that its head lacks, a node shares at most `in_head` of them with any other.
+    enough = MIN_PERCENT * (F.col("n_a") + F.col("n_b"))
     paired = left.join(right, "value").where(
         (F.col("grp_a") != F.col("grp_b")) & (F.col("a") < F.col("b"))
         & (100 * F.col("n_a") >= MIN_PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= MIN_PERCENT * F.col("n_a"))
-        & F.coalesce(F.col("n_b") < F.col("head_a"), F.lit(True)) & F.coalesce(F.col("n_a") < F.col("head_b"), F.lit(True))
+        & F.coalesce((100 + MIN_PERCENT) * F.col("in_head_a") >= enough, F.lit(True))
+        & F.coalesce((100 + MIN_PERCENT) * F.col("in_head_b") >= enough, F.lit(True))
     ).select("a", "b")
-    own = off.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    own = own.select("a", F.explode(F.array_except("set_a", "set_b")).alias("shingle")).join(group.toDF("a", "grp_a"), "a")
+    # A set linked to this one has at least 0.75 of its shingles; those not in the head must be shared
+    # apart from it, so the rarest of them, all but that many less one, are enough to look up.
+    missing = F.greatest(F.lit(1), F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") - F.col("in_head"))
+    holders = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    own = off.select("a", missing.alias("missing"), F.explode("own").alias("shingle")).join(holders, "shingle")
+    own = own.groupBy("a", "missing").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("own")).where("size(own) >= missing")
+    own = own.select("a", F.explode(F.slice("own.shingle", F.lit(1), F.size("own") - F.col("missing") + 1)).alias("shingle"))
+    own = own.join(group.toDF("a", "grp_a"), "a")
     held = sets.select(F.col("node").alias("b"), F.explode("shingles").alias("shingle")).join(group.toDF("b", "grp_b"), "b")
     shared = own.join(held, "shingle").where("grp_a != grp_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return paired.union(shared).distinct()
@@ -175,7 +185,7 @@ def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     sets = saved(texts.mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     heads = saved(_heads(lists), "heads")
     links = saved(_links(heads, nodes, sets), "head-links")
-    further = _further_pairs(lists, heads, links, _groups(nodes, links), nodes, sets)
+    further = _further_pairs(lists, heads, links, _groups(nodes, links), sets)
     links = links.unionByName(saved(_links(further, nodes, sets), "further-links"))
     members = nodes.select("node", "doc_id").join(_groups(nodes, links), "node", "left")
     members = members.select("node", "doc_id", F.coalesce("grp", "node").alias("grp"))
