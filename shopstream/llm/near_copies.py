@@ -9,12 +9,14 @@ when the Jaccard similarity of their sets is 0.75 or more. The steps:
    `MIN_SHARED` retained values (fewer for small sets, whose sketch is the whole set). So if every
    node is listed only under its rarest values, all but `MIN_SHARED` - 1 of those it shares with any
    other node, linked nodes still meet in a list, and passages that many documents quote make no pairs.
-3. Each node is compared with one head: of the lists' most connected nodes, the one it meets most
-   often. That joins large groups of copies by one link per node.
-4. If a node is not linked to its head, the head holds few of its shingles, as a rule too few for a link
-   with any other set. So links to others need a shingle that the head lacks; such nodes are looked up
-   by those shingles, which are rare. Where the head's count leaves a link possible, and among nodes that
-   are linked to their heads, those that meet in a list and still lie in different groups are paired.
+3. Each node is compared with one head. A list's head is its most central node, whose retained values
+   are the most widely held: of many edited copies, the one nearest to what they have in common. A node
+   takes the head that it meets most often. That joins large groups of copies by one link per node.
+4. The core of a head is what most nodes that took it have in common. If a node is not linked to its
+   head, the core holds few of its shingles, as a rule too few for a link with any other set. So links to
+   others need shingles outside the core; such nodes are looked up by those, which are rare. Where the
+   core's count leaves a link possible, and among nodes that are linked to their heads, those that meet
+   in a list and still lie in different groups are paired.
 5. A sketch of the union estimates each pair's similarity, and the full sets decide.
 6. Groups are the connected components of the links.
 
@@ -91,13 +93,18 @@ def _least_shared(n: Column) -> Column:
 
 
 def _lists(nodes: DataFrame) -> DataFrame:
-    """`value`, `node`, `n`: every node under the rarest of the values it shares with others."""
+    """`value`, `node`, `n`, `central`: every node under the rarest of the values it shares with others.
+
+    `central` is the mean logarithm of how many nodes hold a value, over all that the node retains."""
     postings = nodes.select("node", "n", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    by_node = postings.join(shared, "value").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("held"))
+    by_node = postings.join(shared, "value").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("held"),
+        (F.sum(F.log("nodes")) / F.least("n", F.lit(SKETCH_SIZE))).alias("central"),
+    )
     extra = F.size("held") - _least_shared(F.col("n")).cast("int") + 1
-    rare = by_node.where(extra > 0).select("node", "n", F.explode(F.slice("held", F.lit(1), extra)).alias("h"))
-    return rare.select(F.col("h.value").alias("value"), "node", "n")
+    rare = by_node.where(extra > 0).select("node", "n", "central", F.explode(F.slice("held", F.lit(1), extra)).alias("h"))
+    return rare.select(F.col("h.value").alias("value"), "node", "n", "central")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -115,41 +122,55 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _heads(lists: DataFrame) -> DataFrame:
     """`a`, `b`: for every node but some heads themselves, the head it meets most often."""
-    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("nodes"))
-    connected = lists.join(sizes, "value").groupBy("node").agg(F.sum("nodes").alias("met"))
-    ranked = lists.join(connected, "node")
-    heads = ranked.groupBy("value").agg(F.max(F.struct("met", "node")).alias("h")).select("value", F.col("h.node").alias("b"))
+    heads = lists.groupBy("value").agg(F.max(F.struct("central", "node")).alias("h")).select("value", F.col("h.node").alias("b"))
     met = lists.join(heads, "value").where("node != b").groupBy(F.col("node").alias("a"), "b").count()
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", "m.b")
 
 
+def _cores(heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """`b`, `core`: for every head the shingles that most of its nodes hold, the head among them."""
+    members = heads.select("a", "b").union(heads.select("b", "b").distinct())
+    sizes = members.groupBy("b").agg(F.count(F.lit(1)).alias("members"))
+    held = members.join(sets.toDF("a", "set_a"), "a").select("b", F.explode("set_a").alias("shingle"))
+    held = held.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return held.join(sizes, "b").where("2 * holders > members").groupBy("b").agg(F.collect_list("shingle").alias("core"))
+
+
 def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different groups that may be linked although neither is the other's head."""
     group = lists.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("grp", "node").alias("grp"))
-    off = heads.join(links, ["a", "b"], "left_anti").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    off = saved(off.select("a", F.size("set_a").alias("n"), F.size(F.array_intersect("set_a", "set_b")).alias("in_head"), F.array_except("set_a", "set_b").alias("own")), "off-head")
-    rows = lists.join(group, "node").join(off.select(F.col("a").alias("node"), "in_head"), "node", "left")
-    mixed = rows.groupBy("value").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("value")
-    rows = saved(rows.join(mixed, "value", "left_semi"), "mixed-lists")
-    left, right = rows.toDF("value", "a", "n_a", "grp_a", "in_head_a"), rows.toDF("value", "b", "n_b", "grp_b", "in_head_b")
-    # Without a shingle that its head lacks, a node shares at most `in_head` of them with any other.
+    off = heads.join(links, ["a", "b"], "left_anti").join(sets.toDF("a", "set_a"), "a").join(_cores(heads, sets), "b", "left")
+    core = F.coalesce("core", F.array().cast("array<long>"))
+    off = off.select("a", F.size("set_a").alias("n"), F.array_except("set_a", core).alias("own"))
+    off = saved(off.withColumn("in_core", F.col("n") - F.size("own")), "off-head")
+    # Without a shingle outside the core, a node shares at most `in_core` of them with any other.
+    rows = lists.drop("central").join(group, "node").join(off.select(F.col("a").alias("node"), "in_core"), "node", "left")
+    rows = rows.where(F.coalesce(100 * F.col("in_core") >= MIN_PERCENT * F.col("n"), F.lit(True)))
+    # Of two nodes of different groups, one at least is outside the largest group of their list.
+    main = rows.groupBy("value", "grp").count().groupBy("value").agg(F.max(F.struct("count", "grp")).alias("m"), F.count(F.lit(1)).alias("groups"))
+    rows = saved(rows.join(main.where("groups > 1").select("value", F.col("m.grp").alias("main")), "value"), "mixed-lists")
+    left = rows.where("grp != main").drop("main").toDF("value", "a", "n_a", "grp_a", "in_core_a")
+    right = rows.toDF("value", "b", "n_b", "grp_b", "in_core_b", "main")
     enough = MIN_PERCENT * (F.col("n_a") + F.col("n_b"))
-    paired = left.join(right, "value").where(
-        (F.col("grp_a") != F.col("grp_b")) & (F.col("a") < F.col("b"))
+    possible = (
+        (F.col("grp_a") != F.col("grp_b"))
         & (100 * F.col("n_a") >= MIN_PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= MIN_PERCENT * F.col("n_a"))
-        & F.coalesce((100 + MIN_PERCENT) * F.col("in_head_a") >= enough, F.lit(True))
-        & F.coalesce((100 + MIN_PERCENT) * F.col("in_head_b") >= enough, F.lit(True))
-    ).select("a", "b")
-    # A set linked to this one has at least 0.75 of its shingles; those not in the head must be shared
+    )
+    paired = left.join(right, "value").where(
+        possible & ((F.col("grp_b") == F.col("main")) | (F.col("a") < F.col("b")))
+        & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_a") >= enough, F.lit(True))
+        & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_b") >= enough, F.lit(True))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    # A set linked to this one has at least 0.75 of its shingles; those not in the core must be shared
     # apart from it, so the rarest of them, all but that many less one, are enough to look up.
-    missing = F.greatest(F.lit(1), F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") - F.col("in_head"))
-    holders = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-    own = off.select("a", missing.alias("missing"), F.explode("own").alias("shingle")).join(holders, "shingle")
-    own = own.groupBy("a", "missing").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("own")).where("size(own) >= missing")
-    own = own.select("a", F.explode(F.slice("own.shingle", F.lit(1), F.size("own") - F.col("missing") + 1)).alias("shingle"))
+    missing = F.greatest(F.lit(1), F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") - F.col("in_core"))
+    holders = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    own = off.select("a", "n", missing.alias("missing"), F.explode("own").alias("shingle")).join(holders, "shingle")
+    own = own.groupBy("a", "n", "missing").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("own")).where("size(own) >= missing")
+    own = own.select("a", F.col("n").alias("n_a"), F.explode(F.slice("own.shingle", F.lit(1), F.size("own") - F.col("missing") + 1)).alias("shingle"))
     own = own.join(group.toDF("a", "grp_a"), "a")
-    held = sets.select(F.col("node").alias("b"), F.explode("shingles").alias("shingle")).join(group.toDF("b", "grp_b"), "b")
-    shared = own.join(held, "shingle").where("grp_a != grp_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    held = sets.select(F.col("node").alias("b"), F.size("shingles").alias("n_b"), F.explode("shingles").alias("shingle")).join(group.toDF("b", "grp_b"), "b")
+    shared = own.join(held, "shingle").where(possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return paired.union(shared).distinct()
 
 
