@@ -98,6 +98,24 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_heavily_edited_copies_with_common_passages_match_brute_force(spark):
+    r = random.Random(8)
+    base, passages = made_up_words(50, 140, 5000), [made_up_words(60 + i, 12, 5000) for i in range(3)]
+    texts = []
+    for _ in range(120):
+        copy = list(base)
+        for _ in range(r.randrange(9)):
+            copy[r.randrange(len(copy))] = f"new{r.randrange(300)}"
+        for passage in r.sample(passages, r.randrange(3)):
+            at = r.randrange(len(copy))
+            copy[at:at] = passage
+        texts.append(" ".join(copy))
+    groups, _ = similar_groups(texts)
+    assert 1 < len(set(groups)) < len(texts)
+    got = by_id(near_copies.link_near_copies(documents(spark, texts)))
+    assert [got[i].component_id for i in range(len(texts))] == groups
+
+
 def test_benchmark_passages_match_brute_force(spark):
     item = made_up_words(1, 14)
     items = spark.createDataFrame([("b", " ".join(item)), ("a", "Short, item"), ("n", None), ("e", "..."), ("b", " ".join(item))], "item_id string, text string")
