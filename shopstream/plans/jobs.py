@@ -439,8 +439,7 @@ def clickstream_producer(
     returns the folder's lines."""
     path = _target(spark, target, "clickstream")
     events = generate_clickstream(spark, tables_dir, records, seed, start_ms)
-    rejected = tsv.append_tsv(events, path, ACTIVITY_FIELDS)
-    tsv.report_rejected(rejected, "clickstream_producer")
+    tsv.append_tsv(events, path, ACTIVITY_FIELDS)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -450,8 +449,7 @@ def append_activity_tsv(spark: SparkSession, tables_dir: str, target: str | None
     folder's lines."""
     path = _target(spark, target, "activity_tsv")
     cols = ("timestamp_hour", *ACTIVITY_FIELDS[1:])
-    rejected = tsv.append_tsv(_activity(spark, tables_dir), path, cols)
-    tsv.report_rejected(rejected, "append_activity_tsv")
+    tsv.append_tsv(_activity(spark, tables_dir), path, cols)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -463,5 +461,5 @@ def synthetic_activity_report(
     activity parser and build the daily product report."""
     path = _target(spark, target, "synthetic")
     events = generate_clickstream(spark, tables_dir, records, seed, start_ms)
-    tsv.report_rejected(tsv.append_tsv(events, path, ACTIVITY_FIELDS), "synthetic_activity_report")
+    tsv.append_tsv(events, path, ACTIVITY_FIELDS)
     return act.product_activity(feeds.read_activity(lines.scan_lines(spark, path)))

@@ -14,7 +14,7 @@ from .feeds import (
 )
 from .lines import load_table, scan_lines
 from .parquet import read_parquet_merged, stage_table, write_parquet
-from .tsv import append_tsv, report_rejected, tsv_line
+from .tsv import append_tsv, tsv_line
 from .views import cached_result, register_views
 
 __all__ = [
@@ -32,7 +32,6 @@ __all__ = [
     "read_parquet_merged",
     "read_purchase_orders",
     "register_views",
-    "report_rejected",
     "scan_lines",
     "stage_table",
     "tsv_line",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("shopstream")
@@ -34,18 +34,15 @@ def append_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -
     """Append the rows of `df` to the text folder `path`, one tab-joined line each.
 
     Rows whose values contain a tab or a line break cannot be written without
-    corrupting the file; they are left out and returned (lazily) for reporting.
-    Earlier content of the folder is kept.
+    corrupting the file; they are left out, counted during the write, and returned
+    (lazily) for inspection. Earlier content of the folder is kept.
     """
     cols = list(columns or df.columns)
     flagged = df.withColumn("_bad", has_break(cols))
-    flagged.where(~F.col("_bad")).select(tsv_line(cols).alias("value")).write.mode("append").text(path)
+    seen = Observation()
+    counted = flagged.observe(seen, F.count_if("_bad").alias("rejected"))
+    counted.where(~F.col("_bad")).select(tsv_line(cols).alias("value")).write.mode("append").text(path)
+    rejected = seen.get.get("rejected", 0)
+    if rejected:
+        log.warning("%s: %d rows not written (tab or line break in a value)", path, rejected)
     return flagged.where(F.col("_bad")).drop("_bad")
-
-
-def report_rejected(rejected: DataFrame, what: str) -> int:
-    """Count rejected rows and log them; returns the count."""
-    n = rejected.count()
-    if n:
-        log.warning("%s: %d rows not written (tab or line break in a value)", what, n)
-    return n

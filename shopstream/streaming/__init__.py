@@ -1,7 +1,6 @@
 """Streaming jobs: reports and staging kept current as log files arrive."""
 
 from .jobs import (
-    latest_version,
     line_stream,
     read_result,
     start_hourly_actions,
@@ -11,7 +10,6 @@ from .jobs import (
 )
 
 __all__ = [
-    "latest_version",
     "line_stream",
     "read_result",
     "start_hourly_actions",

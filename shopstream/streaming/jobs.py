@@ -1,15 +1,16 @@
 """Structured Streaming forms of the activity reports and of order staging.
 
-Input arrives as files in a landing folder. Each file is a Parquet line table
-(`line_id`, `file_name`, `line`) holding whole log files. Progress is kept in a
-checkpoint folder, so a stopped job resumes after its last committed batch and
-never counts a file twice:
+Input arrives as files in a landing folder: Parquet line tables (`line_id`,
+`file_name`, `line`), or with `text_files` the raw log files themselves, whose
+lines have no `line_id`. Progress is kept in a checkpoint folder, so a stopped
+job resumes after its last committed batch and never counts a file twice:
 
 * the report streams keep running totals in Spark's state store (no watermark,
-  so a line days behind the newest time still updates its bucket) and, after
-  every batch, save the complete current totals as a new result version;
-  readers take the newest completely written version, and replaying a batch
-  after a failure rewrites only its own version;
+  so a line days behind the newest time still updates its bucket). Every batch
+  saves only the groups that it changed, in a folder of its own, which replaying
+  the batch after a failure rewrites. Readers take the newest row of each group
+  from the completely written folders. Every `COMPACT_EVERY` batches these are
+  merged into one folder of totals, from which readers start;
 * order staging appends every batch through Spark's Parquet file sink, whose
   commit log makes each row land exactly once.
 """
@@ -30,48 +31,83 @@ from ..sources.parquet import write_parquet
 # Files read per micro-batch unless the caller says otherwise.
 FILES_PER_BATCH = 16
 
+# The reports have one row per product and hour or day.
+REPORT_KEYS = ("product", "timestamp_hour")
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A streaming line table over the Parquet files arriving in `source`."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source)
-    )
+# Batches after which a report's changes are merged.
+COMPACT_EVERY = 50
+
+_CHANGES = "changes-"
+_TOTALS = "totals-"
 
 
-_VERSION = "batch-"
+def line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH, text_files: bool = False) -> DataFrame:
+    """A streaming line table over the Parquet or raw text files arriving in `source`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
+    if not text_files:
+        return reader.schema(LINE_SCHEMA).parquet(source)
+    return reader.option("lineSep", "\n").text(source).select(
+        F.lit(None).cast("long").alias("line_id"), F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
 
 
-def _version_path(output: str, batch_id: int) -> str:
-    return f"{output.rstrip('/')}/{_VERSION}{batch_id:012d}"
+def _folder(output: str, kind: str, batch_id: int) -> str:
+    return f"{output.rstrip('/')}/{kind}{batch_id:012d}"
 
 
-def _write_version(output: str) -> Callable[[DataFrame, int], None]:
-    # Each batch writes the complete totals to its own folder; a replayed batch
-    # rewrites only that folder, and readers never see a half-written result.
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, _version_path(output, batch_id))
+def _file_system(spark: SparkSession, path: str):
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    return write
 
+def _newest_totals(written: list[tuple[str, int]]) -> int:
+    return max((batch for kind, batch in written if kind == _TOTALS), default=-1)
 
-def latest_version(spark: SparkSession, output: str) -> str | None:
-    """Path of the newest completely written result version under `output`, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+def _written(spark: SparkSession, output: str) -> list[tuple[str, int]]:
+    """Kind and batch of every completely written folder under `output`."""
+    root, fs = _file_system(spark, output)
     if not fs.exists(root):
-        return None
-    done = [
-        st.getPath().getName()
-        for st in fs.listStatus(root)
-        if st.isDirectory()
-        and st.getPath().getName().startswith(_VERSION)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return f"{output.rstrip('/')}/{max(done)}" if done else None
+        return []
+    paths = [st.getPath() for st in fs.listStatus(root) if st.isDirectory()]
+    named = [(kind, p) for p in paths for kind in (_CHANGES, _TOTALS) if p.getName().startswith(kind)]
+    return [(kind, int(p.getName()[len(kind):])) for kind, p in named if fs.exists(p.suffix("/_SUCCESS"))]
+
+
+def _newest_rows(spark: SparkSession, output: str, written: list[tuple[str, int]]) -> DataFrame:
+    """The newest row of every group in the newest totals and the changes after them."""
+    start = _newest_totals(written)
+    paths = [_folder(output, kind, batch) for kind, batch in written if batch > start or (kind, batch) == (_TOTALS, start)]
+    rows = spark.read.parquet(*paths)
+    newest = [F.max_by(c, "batch").alias(c) for c in rows.columns if c not in (*REPORT_KEYS, "batch")]
+    return rows.groupBy(*REPORT_KEYS).agg(*newest, F.max("batch").alias("batch"))
+
+
+def save_changes(output: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A batch writer that keeps a report current in `output` from the groups that each batch changes.
+
+    Folders that merged totals replaced are deleted at the next merge, when readers have moved on,
+    if this run wrote them; those of earlier runs stay, unread.
+    """
+    own: set[tuple[str, int]] = set()
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(batch.withColumn("batch", F.lit(batch_id).cast("long")), _folder(output, _CHANGES, batch_id))
+        own.add((_CHANGES, batch_id))
+        if (batch_id + 1) % compact_every:
+            return
+        spark = batch.sparkSession
+        # A replayed batch merges what it merged before, not its own earlier totals.
+        before = [w for w in _written(spark, output) if w != (_TOTALS, batch_id)]
+        write_parquet(_newest_rows(spark, output, before), _folder(output, _TOTALS, batch_id))
+        last = _newest_totals(before)
+        for kind, old in [w for w in own if w[1] < last or w == (_CHANGES, last)]:
+            path, fs = _file_system(spark, _folder(output, kind, old))
+            fs.delete(path, True)
+            own.remove((kind, old))
+        own.add((_TOTALS, batch_id))
+
+    return save
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -84,27 +120,27 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def _totals_query(totals: DataFrame, checkpoint: str, output: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).queryName(name)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(_write_version(output)).start()
+    return writer.foreachBatch(save_changes(output)).start()
 
 
 def start_hourly_actions(
     spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH, wait: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, text_files: bool = False, wait: bool = True,
 ) -> StreamingQuery:
     """Hourly purchase, cart-add and view counts per product, kept current in `output`."""
-    activity = read_activity(line_stream(spark, source, files_per_batch))
+    activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
     totals = activity.groupBy("product", "timestamp_hour").agg(*action_count_columns())
     return _run(_totals_query(totals, checkpoint, output, "hourly_actions", available_now), wait)
 
 
 def start_incremental_product_activity(
     spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH, wait: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, text_files: bool = False, wait: bool = True,
 ) -> StreamingQuery:
     """The daily product report (one month ahead) kept current in `output` as log files arrive."""
-    activity = read_activity(line_stream(spark, source, files_per_batch))
+    activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
     totals = (
         activity.select(F.col("product"), report_bucket(F.col("timestamp_hour")).alias("timestamp_hour"), "action")
         .groupBy("product", "timestamp_hour")
@@ -115,14 +151,14 @@ def start_incremental_product_activity(
 
 def start_unique_visitors(
     spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH, wait: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, text_files: bool = False, wait: bool = True,
 ) -> StreamingQuery:
     """Exact distinct visitors per product and hour, kept current in `output`.
 
     Each (product, hour, visitor) is remembered once in the state store, so a
     visitor seen again in a later batch does not count twice.
     """
-    activity = read_activity(line_stream(spark, source, files_per_batch))
+    activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
     firsts = activity.select("product", "timestamp_hour", "visitor").dropDuplicates(["product", "timestamp_hour", "visitor"])
     totals = firsts.groupBy("product", "timestamp_hour").agg(F.count(F.lit(1)).alias("unique_visitors"))
     return _run(_totals_query(totals, checkpoint, output, "unique_visitors", available_now), wait)
@@ -130,18 +166,18 @@ def start_unique_visitors(
 
 def start_order_staging(
     spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH, wait: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, text_files: bool = False, wait: bool = True,
 ) -> StreamingQuery:
     """Parse arriving order files and append their rows (with line_id) to the
     Parquet table `output`, each row exactly once across restarts."""
-    orders = read_purchase_orders(line_stream(spark, source, files_per_batch))
+    orders = read_purchase_orders(line_stream(spark, source, files_per_batch, text_files))
     writer = orders.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").queryName("order_staging")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return _run(writer.start(output), wait)
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    """The latest complete result of a report stream, or the rows staged by order
-    staging (the file sink's commit log decides which files count)."""
-    version = latest_version(spark, output)
-    return spark.read.parquet(version or output)
+    """The current rows of a report stream, or the rows staged by order staging (the
+    file sink's commit log decides which files count)."""
+    written = _written(spark, output)
+    return _newest_rows(spark, output, written).drop("batch") if written else spark.read.parquet(output)

@@ -8,6 +8,7 @@ import inspect
 import pytest
 
 from shopstream.plans import jobs
+from shopstream.sources import load_table
 
 
 def plan_text(df) -> str:
@@ -22,9 +23,13 @@ def batch_jobs():
 
 
 @pytest.mark.parametrize("name", sorted(batch_jobs()))
-def test_no_python_evaluation(spark, sf001, name):
+def test_no_python_evaluation(spark, sf001, tmp_dir, name):
     kwargs = {"as_of": jobs.EXAMPLE_AS_OF} if "as_of" in inspect.signature(getattr(jobs, name)).parameters else {}
-    text = plan_text(getattr(jobs, name)(spark, sf001, **kwargs))
+    folder = sf001
+    if name == "text_log_activity_report":  # reads a folder of raw logs instead of tables
+        folder = f"{tmp_dir}/logs"
+        load_table(spark, sf001, "weblog_lines").select("line").write.text(folder)
+    text = plan_text(getattr(jobs, name)(spark, folder, **kwargs))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -65,18 +66,49 @@ def test_order_staging_lands_each_line_once(spark, sf001, tmp_dir):
     assert stream.read_result(spark, f"{tmp_dir}/out").count() == got.count()
 
 
-def test_a_half_written_result_version_is_ignored(spark, tmp_dir):
+def counts(spark, **groups):
+    """A batch of changed groups: the count of each product in hour 0."""
+    return spark.createDataFrame([(p, 0, n) for p, n in groups.items()], "product string, timestamp_hour long, n long")
+
+
+def current(spark, out):
+    return {r["product"]: r.n for r in stream.read_result(spark, out).collect()}
+
+
+def test_half_written_changes_are_ignored(spark, tmp_dir):
     out = f"{tmp_dir}/result"
-    spark.range(3).write.parquet(f"{out}/batch-000000000001")
-    # A newer version whose write never finished: no commit marker.
-    spark.range(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch-000000000002")
-    assert stream.latest_version(spark, out).endswith("batch-000000000001")
-    assert stream.read_result(spark, out).count() == 3
+    save = stream.save_changes(out)
+    save(counts(spark, a=1, b=1), 0)
+    save(counts(spark, a=2), 1)
+    # The folder of a batch whose write never finished has no commit marker.
+    os.remove(f"{out}/changes-{1:012d}/_SUCCESS")
+    assert current(spark, out) == {"a": 1, "b": 1}
 
 
-def test_a_batch_replayed_after_a_crash_counts_once(spark, sf001, tmp_dir):
-    import os
+def test_merged_changes_keep_every_group_and_old_folders_go(spark, tmp_dir):
+    out = f"{tmp_dir}/result"
+    save = stream.save_changes(out, compact_every=2)
+    for batch in range(6):
+        save(counts(spark, a=batch, **{f"only{batch}": 1}), batch)
+        if batch == 3:
+            save(counts(spark, a=batch, only3=1), batch)
+        assert current(spark, out) == {"a": batch} | {f"only{i}": 1 for i in range(batch + 1)}
+    assert sorted(os.listdir(out)) == [f"{kind}-{n:012d}" for kind, n in [("changes", 4), ("changes", 5), ("totals", 3), ("totals", 5)]]
 
+
+def test_a_batch_saves_only_the_groups_it_changes(spark, sf001, tmp_dir):
+    source, checkpoint, output = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    table = lines.load_table(spark, sf001, "weblog_lines")
+    land(table, source, days_of(table))
+    stream.start_hourly_actions(spark, source, checkpoint, output, files_per_batch=1000)
+    one = table.where(F.col("line").contains("page_view")).orderBy("line_id").limit(1)
+    one.write.mode("append").parquet(source)
+    stream.start_hourly_actions(spark, source, checkpoint, output)
+    assert spark.read.parquet(f"{output}/changes-{1:012d}").count() == 1
+    assert same(stream.read_result(spark, output), activity.action_counts(feeds.read_activity(table.union(one))))
+
+
+def test_a_batch_replayed_after_a_crash_counts_once(spark, sf001, tmp_dir):
     table = lines.load_table(spark, sf001, "weblog_lines")
     source, checkpoint, output = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
     days = days_of(table)

@@ -7,6 +7,7 @@ from collections import Counter
 from shopstream.operators.activity import product_activity
 from shopstream.plans import jobs
 from shopstream.sources import read_activity
+from shopstream.streaming import read_result, start_incremental_product_activity
 
 from .helpers import line_table, tsv
 
@@ -20,3 +21,7 @@ def test_text_files_give_the_report_of_their_lines(spark, tmp_path):
     got = jobs.text_log_activity_report(spark, str(tmp_path / "log"), str(tmp_path / "out"))
     assert Counter(got.collect()) == Counter(product_activity(read_activity(line_table(spark, lines))).collect())
     assert {r["product"]: r.page_view_count for r in got.collect()} == {"a": 2, "b\r": 1, "b": 1}
+    start_incremental_product_activity(
+        spark, str(tmp_path / "log"), str(tmp_path / "progress"), str(tmp_path / "stream"), files_per_batch=1, text_files=True
+    )
+    assert Counter(read_result(spark, str(tmp_path / "stream")).select(got.columns).collect()) == Counter(got.collect())
