@@ -17,7 +17,9 @@ when the Jaccard similarity of their sets is 0.75 or more. The steps:
    others need shingles outside the core; such nodes are looked up by those, which are rare. Where the
    core's count leaves a link possible, and among nodes that are linked to their heads, those that meet
    in a list and still lie in different groups are paired.
-5. A sketch of the union estimates each pair's similarity, and the full sets decide.
+5. A sketch of the union estimates each pair's similarity, and the full sets decide. Of the further
+   pairs, which a large group of loosely related copies makes many of, short forms of the full sets
+   first drop those that cannot be linked.
 6. Groups are the connected components of the links.
 
 A pair of large sets at exactly 0.75 shares fewer than 28 of 64 retained values with a
@@ -149,8 +151,11 @@ def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups:
     # Of two nodes of different groups, one at least is outside the largest group of their list.
     main = rows.groupBy("value", "grp").count().groupBy("value").agg(F.max(F.struct("count", "grp")).alias("m"), F.count(F.lit(1)).alias("groups"))
     rows = saved(rows.join(main.where("groups > 1").select("value", F.col("m.grp").alias("main")), "value"), "mixed-lists")
-    left = rows.where("grp != main").drop("main").toDF("value", "a", "n_a", "grp_a", "in_core_a")
-    right = rows.toDF("value", "b", "n_b", "grp_b", "in_core_b", "main")
+    # Two nodes may meet in many lists; the smallest value that they share there pairs them.
+    rows = rows.join(rows.groupBy("node").agg(F.collect_list("value").alias("values")), "node")
+    rows = rows.select("value", "node", "n", "grp", "in_core", "values", "main")
+    left = rows.where("grp != main").drop("main").toDF("value", "a", "n_a", "grp_a", "in_core_a", "values_a")
+    right = rows.toDF("value", "b", "n_b", "grp_b", "in_core_b", "values_b", "main")
     enough = MIN_PERCENT * (F.col("n_a") + F.col("n_b"))
     possible = (
         (F.col("grp_a") != F.col("grp_b"))
@@ -160,6 +165,7 @@ def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups:
         possible & ((F.col("grp_b") == F.col("main")) | (F.col("a") < F.col("b")))
         & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_a") >= enough, F.lit(True))
         & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_b") >= enough, F.lit(True))
+        & (F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     # A set linked to this one has at least 0.75 of its shingles; those not in the core must be shared
     # apart from it, so the rarest of them, all but that many less one, are enough to look up.
@@ -174,6 +180,17 @@ def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups:
     return paired.union(shared).distinct()
 
 
+def _close_enough(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that may be linked by 16 bits of each of their shingles, a quarter of the full sets.
+
+    Shingles that two sets share also share their bits, so this drops no link."""
+    bits = F.array_distinct(F.transform("shingles", lambda h: (F.pmod(h, F.lit(1 << 16)) - (1 << 15)).cast("short")))
+    short = sets.select("node", F.size("shingles").alias("n"), bits.alias("bits"))
+    both = pairs.join(short.toDF("a", "n_a", "bits_a"), "a").join(short.toDF("b", "n_b", "bits_b"), "b")
+    most = F.size(F.array_intersect("bits_a", "bits_b")) + F.col("n_a") - F.size("bits_a")
+    return both.where((100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.toDF("src", "dst")
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
@@ -207,7 +224,7 @@ def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     heads = saved(_heads(lists), "heads")
     links = saved(_links(heads, nodes, sets), "head-links")
     further = _further_pairs(lists, heads, links, _groups(nodes, links), sets)
-    links = links.unionByName(saved(_links(further, nodes, sets), "further-links"))
+    links = links.unionByName(saved(_links(_close_enough(further, sets), nodes, sets), "further-links"))
     members = nodes.select("node", "doc_id").join(_groups(nodes, links), "node", "left")
     members = members.select("node", "doc_id", F.coalesce("grp", "node").alias("grp"))
     least = members.groupBy("grp").agg(F.min("doc_id").alias("component_id"))
