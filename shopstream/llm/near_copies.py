@@ -77,8 +77,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             nodes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
             sketches.append(s[:k])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "node", "sketch"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+            ["doc_id", "text_sha256", "n_shingles", "node", "sketch"],
         )
 
 
@@ -198,48 +198,55 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of `documents`: `doc_id`, `n_shingles`, `component_id`, `kept`, `node`.
+    """One row per row of `documents`: `doc_id`, `n_shingles`, `component_id`, `kept`, `text_sha256`.
 
     `component_id` is the smallest id that links lead to, a document's own included, and `kept`
-    tells whether it is the document's own. NULL texts and texts without words have no shingles and
+    tells whether the document stays for its group: the one with that id, and of several texts under
+    it the one with the smallest hash. NULL texts and texts without words have no shingles and
     link with nothing. Rows that repeat an id and its text share their values; rows that repeat an id
     with another text are compared by their own text. NULL ids take part, but name a group only if it
-    has no other id. An empty table gives no rows; other columns are ignored. `node` identifies the set.
+    has no other id. An empty table gives no rows; other columns are ignored.
     """
-    documents = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
+    documents = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.sha2(F.col(text), 256).alias("text_sha256"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sketches = saved(
-        documents.mapInArrow(partial(_sketches, k=SKETCH_SIZE), f"doc_id {kind}, n_shingles long, node binary, sketch array<long>"),
+        documents.mapInArrow(partial(_sketches, k=SKETCH_SIZE), f"doc_id {kind}, text_sha256 string, n_shingles long, node binary, sketch array<long>"),
         "sketches",
     )
+    # An id alone does not tell rows apart: it may be NULL or stand for several texts.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256")).alias("first")
     nodes = saved(
-        sketches.where("node IS NOT NULL").groupBy("node")
-        .agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
+        sketches.where("node IS NOT NULL").groupBy("node").agg(F.max("n_shingles").alias("n"), first, F.first("sketch").alias("sketch")),
         "sketched-sets",
     )
     lists = saved(_lists(nodes), "inverted-lists")
-    listed = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("doc_id")
-    texts = documents.join(broadcast_if_small(listed), "doc_id", "left_semi").select("text")
+    listed = nodes.join(lists.select("node").distinct(), "node", "left_semi").select(F.col("first.doc_id").alias("id"), F.col("first.text_sha256").alias("sha256"))
+    own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("sha256"))
+    texts = documents.join(broadcast_if_small(listed), own, "left_semi").select("text")
     sets = saved(texts.mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     heads = saved(_heads(lists), "heads")
     links = saved(_links(heads, nodes, sets), "head-links")
     further = _further_pairs(lists, heads, links, _groups(nodes, links), sets)
     links = links.unionByName(saved(_links(_close_enough(further, sets), nodes, sets), "further-links"))
-    members = nodes.select("node", "doc_id").join(_groups(nodes, links), "node", "left")
-    members = members.select("node", "doc_id", F.coalesce("grp", "node").alias("grp"))
-    least = members.groupBy("grp").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(least, "grp").select("node", "component_id")
-    out = sketches.select("doc_id", "n_shingles", "node").join(named, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "node")
+    members = nodes.select("node", "first").join(_groups(nodes, links), "node", "left")
+    members = members.select("node", "first", F.coalesce("grp", "node").alias("grp"))
+    least = members.groupBy("grp").agg(F.min("first").alias("stays"))
+    named = members.join(least, "grp").select("node", "stays")
+    out = sketches.select("doc_id", "n_shingles", "node", "text_sha256").join(named, "node", "left")
+    alone = F.col("node").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id"))
+    kept = alone | F.col("doc_id").eqNullSafe(component) & (F.col("text_sha256") == F.col("stays.text_sha256"))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_sha256")
 
 
 def drop_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` with one row of each group of near copies, all columns unchanged."""
-    kept = link_near_copies(documents, id, text).where("kept").select("doc_id", "n_shingles")
-    return keep_rows(documents, {"doc_id": F.col(id)}, kept)
+    """`documents` with one row of each group of near copies, all columns unchanged.
+
+    Rows that repeat an id and its text stay once."""
+    kept = link_near_copies(documents, id, text).where("kept").select("doc_id", "text_sha256")
+    return keep_rows(documents, {"doc_id": F.col(id), "text_sha256": F.sha2(F.col(text), 256)}, kept)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of near copies among the `documents`, and which document of each stays."""
-    return link_near_copies(load_table(spark, sf_dir, "documents")).drop("node")
+    return link_near_copies(load_table(spark, sf_dir, "documents")).drop("text_sha256")

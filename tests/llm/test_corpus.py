@@ -116,6 +116,18 @@ def test_heavily_edited_copies_with_common_passages_match_brute_force(spark):
     assert [got[i].component_id for i in range(len(texts))] == groups
 
 
+def test_near_copies_without_ids_or_with_repeated_ids_keep_every_group(spark):
+    first, second, third, fourth = (" ".join(made_up_words(20 + i, 60, 5000)) for i in range(4))
+    rows = [(None, first), (None, first + " end"), (None, second), (7, third), (7, fourth), (7, fourth + " end"), (7, third), (None, None), (8, second + " end")]
+    docs = documents(spark, [t for _, t in rows], ids=[i for i, _ in rows])
+    linked = near_copies.link_near_copies(docs).where("doc_id IS NULL AND n_shingles > 0")
+    assert sorted(str(r.component_id) for r in linked.collect()) == ["8", "None", "None"]
+    out = near_copies.drop_near_copies(docs)
+    assert out.schema == docs.schema
+    kept = sorted((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in out.collect())
+    assert kept == sorted([(0, ""), (0, first), (7, third), (7, fourth), (8, second)])
+
+
 def test_benchmark_passages_match_brute_force(spark):
     item = made_up_words(1, 14)
     items = spark.createDataFrame([("b", " ".join(item)), ("a", "Short, item"), ("n", None), ("e", "..."), ("b", " ".join(item))], "item_id string, text string")
