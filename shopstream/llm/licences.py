@@ -1,9 +1,9 @@
 """Licence notices in texts, found by a positional index of rare licence words.
 
-Each licence template is listed under its words with their places. For every text, the licence words
-it holds are ranked by how few texts hold them; the rarest are looked up, and each entry of a template
-proposes the place where that template would begin. Places proposed by at least two words are kept
-only if the template's key phrase stands there word by word.
+Each licence template is listed under the words of its key phrase that the fewest texts hold, with their
+places. Wherever a text holds such a word, it proposes the place where the template would begin. Places
+proposed by all listed words of a template are kept only if its key phrase stands there word by word.
+So every key phrase is found, however many notices a text holds.
 
 Beside the templates, four plain phrases are counted wherever their words stand consecutively.
 All steps are DataFrame expressions.
@@ -41,8 +41,8 @@ TEMPLATES = [
 ]
 # One of these words stands in every phrase and in every key phrase.
 SIGNS = ["license", "cc", "redistribution", "hereby"]
-# Rarest distinct licence words looked up per text; each template has at least two of its own.
-LOOKED_UP = 16
+# Rarest distinct words looked up per key phrase; each has at least as many.
+LOOKED_UP = 2
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -81,18 +81,16 @@ def template_table(spark: SparkSession) -> DataFrame:
 
 def _placed(found: DataFrame, templates: DataFrame) -> DataFrame:
     """`row`, `label`, `match`: the templates that stand in each text, and the share of their words in place."""
-    index = templates.select("template", F.posexplode("wording").alias("at", "word"))
+    index = templates.select("template", "key_at", F.posexplode("key").alias("at", "word"))
     listed = index.select("word").distinct()
     held = found.select("row", F.posexplode("words").alias("place", "word")).join(F.broadcast(listed), "word")
-    once = held.select("row", "word").distinct()
-    texts_with = once.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    by_text = once.join(F.broadcast(texts_with), "word")
-    ranked = by_text.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("texts", "word"))).alias("w"))
-    rare = ranked.select("row", F.explode(F.slice("w.word", 1, LOOKED_UP)).alias("word"))
+    texts_with = held.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    ranked = index.join(texts_with, "word").groupBy("template").agg(F.sort_array(F.collect_set(F.struct("texts", "word"))).alias("w"))
+    rare = ranked.select("template", F.explode(F.slice("w.word", 1, LOOKED_UP)).alias("word"))
     proposed = (
-        held.join(rare, ["row", "word"]).join(F.broadcast(index), "word")
-        .groupBy("row", "template", (F.col("place") - F.col("at")).alias("start"))
-        .agg(F.count_distinct("word").alias("votes")).where("votes > 1")
+        held.join(F.broadcast(index.join(rare, ["template", "word"])), "word")
+        .groupBy("row", "template", (F.col("place") - F.col("at") - F.col("key_at")).alias("start"))
+        .agg(F.count_distinct("word").alias("votes")).where(F.col("votes") == LOOKED_UP)
     )
     at = proposed.join(F.broadcast(templates), "template").join(found.select("row", "words"), "row")
     at = at.where((F.col("start") + F.col("key_at") >= 0) & phrase_at(F.col("words"), F.greatest(F.col("start") + F.col("key_at"), F.lit(0)), F.col("key")))

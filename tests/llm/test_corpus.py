@@ -198,6 +198,17 @@ def test_licences_and_their_places(spark):
     ]
 
 
+def test_every_licence_of_a_file_with_several_notices_is_found(spark):
+    # A made-up file of third-party notices, among texts that make the words of its last notice common.
+    notices = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
+        "Licensed under the Apache License, Version 2.0"
+    )
+    got = by_id(licences.find_licences(documents(spark, [notices] + ["Licensed under the Apache License, Version 2.0"] * 3)))
+    assert [got[i].labels for i in range(4)] == ["apache,apache-2.0,bsd,mit"] + ["apache,apache-2.0"] * 3
+
+
 def test_page_text(spark):
     # Made-up pages.
     marked = "<html><head><title>t</title></head><body><nav>Home</nav><article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four<div class='comments'>me too</div></article><footer>f</footer>"
