@@ -220,6 +220,16 @@ def test_page_text(spark):
     assert got[5].text.endswith("\n\nthird")
 
 
+def test_unmarked_page_is_compared_with_marked_pages_of_its_host(spark):
+    # Made-up pages: the menu is named on marked pages only, the notice on none.
+    menu, notice = "All the sections of this site in one very long menu", "The owners of this site ask all readers to be kind"
+    story = "A long story that the site also shows on a page made for printing"
+    marked = f"<body><nav>{menu}</nav><div>{notice}</div><article>{{}}</article></body>"
+    rows = [(1, "http://h/1", marked.format(story)), (2, "http://h/2", marked.format("Another one")), (3, "http://h/3", f"<body><div>{menu}</div><div>{notice}</div><div>{story}</div></body>")]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: story, 2: "Another one", 3: story}
+
+
 SPECIAL = ["a <|endoftext|>b", "<|ENDOFTEXT|>", "İI ΑΣ", "it's don't 12,345", "é" * 300, "ab" * 3000 + " ", "漢字 ok x\x1cý", "", "  "]
 
 
