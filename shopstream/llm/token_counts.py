@@ -59,10 +59,6 @@ class TokenCounter:
 
     def units(self, text: str, at: int) -> Units:
         """The units of a chunk that starts at `at`."""
-        if self.by_word:
-            found = [(m.start() + at, m[0]) for m in _WORD.finditer(text)]
-            self._learn({w for _, w in found})
-            return [(i, self.known[w]) for i, w in found]
         out: Units = []
         last = None
         code = self.tokenizer.encode(text, add_special_tokens=False)

@@ -258,6 +258,15 @@ def test_spliced_chunks_count_as_the_whole_text(name):
     assert counter.count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_chunks_of_long_texts_are_encoded_in_place():
+    with open(tokenizer_path(token_counts.VOCABULARY), encoding="utf-8") as f:
+        definition = f.read()
+    counter = token_counts.TokenCounter(definition, chunk=200, overlap=8)
+    text = " ".join(made_up_words(1, 500))
+    assert counter.count([text]) == [len(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)]
+    assert not counter.known, "words were counted one by one"
+
+
 def test_token_counts_of_odd_rows(spark):
     got = by_id(token_counts.count_tokens(documents(spark, [None, "", "é x", "a " * 3000]), tokenizer_path(token_counts.VOCABULARY)))
     assert [(r.n_bytes, r.n_tokens, r.over_limit) for _, r in sorted(got.items())] == [(0, 0, False), (0, 0, False), (4, 2, False), (6000, 3000, True)]
