@@ -22,6 +22,10 @@ DATE = "header_purchase_date"
 ATG_ID = "atg_id_1"
 RECENCY_MONTHS = (36, 24, 12)
 
+# Customers with so many orders have them ranked in shares, by several tasks.
+HOT_ORDERS = 100_000
+SHARES = 64
+
 # Rows each task produces when an identity row is repeated once per order.
 EXPAND_CHUNK = 100_000
 
@@ -31,20 +35,41 @@ def last_purchase_date(orders: DataFrame) -> DataFrame:
     return orders.groupBy(CUSTOMER).agg(F.max(DATE).alias("max_date"))
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
+def hot_customers(orders: DataFrame, least_orders: int = HOT_ORDERS) -> list[str]:
+    """Customers with at least `least_orders` orders and a thousandth of all orders, so a thousand at most."""
+    counts = orders.groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_orders)
+    hot = counts.orderBy(F.desc("n")).limit(1000).collect()
+    total = orders.count() if hot else 0
+    return [r[CUSTOMER] for r in hot if 1000 * r.n >= total]
+
+
+def latest_orders(orders: DataFrame, hot_orders: int = HOT_ORDERS) -> DataFrame:
     """Order rows placed on their customer's greatest purchase date string, ties kept.
 
     Planned as `rank() == 1` per customer: Spark applies the rank limit inside
     each task before the shuffle, so a customer with many orders ships only its
     locally latest rows. Rows with a NULL customer or date never qualify.
+
+    Customers with `hot_orders` or more orders, such as the empty id of guests, are ranked in two steps. Their
+    orders are dealt into shares by a hash, and each share keeps its own latest ones. One row of each share then
+    tells all other shares its date, and only the shares' rows of the greatest date stay. So even if all orders of
+    such a customer are tied, no task gets them all. Finding these customers takes a count per customer first.
     """
-    w = Window.partitionBy(CUSTOMER).orderBy(F.col(DATE).desc())
-    return (
-        orders.where(F.col(CUSTOMER).isNotNull() & F.col(DATE).isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+    known = orders.where(F.col(CUSTOMER).isNotNull() & F.col(DATE).isNotNull())
+    hot = hot_customers(known.select(CUSTOMER), hot_orders)
+    share = F.lit(0)
+    if hot:
+        share = F.when(F.col(CUSTOMER).isin(hot), F.pmod(F.xxhash64(*orders.columns), F.lit(SHARES)).cast("int")).otherwise(0)
+    w = Window.partitionBy(CUSTOMER, "_share").orderBy(F.col(DATE).desc()) if hot else Window.partitionBy(CUSTOMER).orderBy(F.col(DATE).desc())
+    ranked = (known.withColumn("_share", share) if hot else known).withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if not hot:
+        return ranked
+    tells = F.col(CUSTOMER).isin(hot) & (F.row_number().over(w) == 1)
+    told = ranked.withColumn("_tells", tells).withColumn(
+        "_to", F.explode(F.when(F.col("_tells"), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array("_share")))
     )
+    greatest = F.max(DATE).over(Window.partitionBy(CUSTOMER, "_to"))
+    return told.withColumn("_greatest", greatest).where((F.col("_to") == F.col("_share")) & (F.col(DATE) == F.col("_greatest"))).select(*orders.columns)
 
 
 def purchase_age(as_of: str | None) -> Column:

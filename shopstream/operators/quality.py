@@ -5,7 +5,7 @@ arrivals and conflicting order versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import is_epoch_text, MS_PER_HOUR
@@ -103,14 +103,14 @@ def unknown_products(activity: DataFrame, catalogue: DataFrame) -> DataFrame:
     return per_product.join(entries, "product", "left_anti")
 
 
-def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines: int = LATE_CHUNK_LINES) -> DataFrame:
-    """Per file: kept activity lines, lines more than `late_ms` behind the newest
-    time already written to the file (in line_id order), and the largest lateness.
+def _with_lateness(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Kept activity lines with their time `t` and how far it is `behind` the newest time
+    already written to their file (in line_id order).
 
     The running maximum is computed in two levels so that no file is handled by
     one task: lines are cut into chunks of `line_id` ranges, each chunk's maximum
     is carried into the chunks after it, and the running maximum inside a chunk
-    only spans that chunk. A lateness beyond the largest 64-bit integer is reported as that.
+    only spans that chunk.
     """
     act = (
         read_activity(lines, keep=("line_id", "file_name"), keep_ms=True)
@@ -122,15 +122,31 @@ def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines
     carried = chunk_max.select("file_name", "chunk", F.max("chunk_max").over(prior).alias("carry"))
     within = Window.partitionBy("file_name", "chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     seen = act.join(carried, ["file_name", "chunk"]).withColumn("before", F.greatest(F.max("t").over(within), F.col("carry")))
-    behind = F.col("before").cast("decimal(21,0)") - F.col("t").cast("decimal(21,0)")
-    late = behind > F.lit(late_ms)
-    return seen.groupBy("file_name").agg(
+    return seen.withColumn("behind", F.col("before").cast("decimal(21,0)") - F.col("t").cast("decimal(21,0)"))
+
+
+def _whole_lateness(behind: Column) -> Column:
+    """A lateness as a long; one beyond the largest 64-bit integer is reported as that."""
+    return F.least(behind, F.lit(2**63 - 1)).cast("long")
+
+
+def late_event_profile(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines: int = LATE_CHUNK_LINES) -> DataFrame:
+    """Per file: kept activity lines, lines more than `late_ms` behind the newest
+    time already written to the file, and the largest lateness."""
+    late = F.col("behind") > F.lit(late_ms)
+    return _with_lateness(lines, chunk_lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(late).alias("late_lines"),
-        F.least(F.coalesce(F.max(F.when(late, behind)), F.lit(0)), F.lit(2**63 - 1)).cast("long").alias("max_lateness_ms"),
+        _whole_lateness(F.coalesce(F.max(F.when(late, F.col("behind"))), F.lit(0))).alias("max_lateness_ms"),
     )
 
 
+def late_event_alerts(lines: DataFrame, late_ms: int = MS_PER_HOUR, chunk_lines: int = LATE_CHUNK_LINES) -> DataFrame:
+    """Every activity line more than `late_ms` behind the newest time already written to its file."""
+    late = _with_lateness(lines, chunk_lines).where(F.col("behind") > F.lit(late_ms))
+    return late.select("line_id", "file_name", F.col("t").alias("timestamp_ms"), _whole_lateness(F.col("behind")).alias("lateness_ms"))
+
+
 def conflicting_order_versions(orders: DataFrame) -> DataFrame:
     """Order numbers sent with two or more distinct contents (all 13 columns)."""
     versions = orders.groupBy(*ORDER_FIELDS).agg(F.count(F.lit(1)).alias("_n"))

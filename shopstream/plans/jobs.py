@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import activity as act
-from ..operators import components, generate, quality, sampling, sketches
+from ..operators import affinity, components, generate, quality, sales, sampling, sketches, visits
 from ..operators import customers as cust
 from ..operators import orders as orders_op
 from ..schemas import ACTIVITY_FIELDS, IDENTITY_FIELDS, ORDER_FIELDS
@@ -29,6 +29,8 @@ REFERRERS = "referrer_catalogue"
 
 # The as-of instant used when a caller wants fixed, repeatable recency results.
 EXAMPLE_AS_OF = "2024-06-01 00:00:00"
+# The first day of a month whose purchases are estimated from the orders before it.
+EXAMPLE_CUTOFF = "2024-05-01"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -157,6 +159,21 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.visitor_retention(_activity(spark, tables_dir))
 
 
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the outside referrer that last brought its visitor."""
+    return visits.purchase_attribution(_activity(spark, tables_dir, keep_ms=True))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = visits.SESSION_GAP_MS) -> DataFrame:
+    """Visitors' rows grouped into visits that end when nothing happens for 30 minutes."""
+    return visits.visitor_sessions(_activity(spark, tables_dir, keep_ms=True), gap_ms)
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the ten products most often seen by the same visitors."""
+    return affinity.product_affinity(_activity(spark, tables_dir))
+
+
 # The pages that visitors from each outside referrer land on.
 LANDING_PAGES = """
     SELECT referrer, page, count(*) AS lines, count(DISTINCT visitor) AS visitors
@@ -348,6 +365,11 @@ def late_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_event_profile(_table(spark, tables_dir, WEBLOG))
 
 
+def late_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line arriving more than an hour behind its log file's newest time."""
+    return quality.late_event_alerts(_table(spark, tables_dir, WEBLOG))
+
+
 def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order numbers sent more than once with differing contents."""
     return quality.conflicting_order_versions(_orders(spark, tables_dir))
@@ -374,6 +396,28 @@ def read_staged_orders_merged(spark: SparkSession, tables_dir: str, target: str
     return merged.select(*ORDER_FIELDS)
 
 
+# --- sales ------------------------------------------------------------------------
+
+
+def _current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_op.current_order_versions(_table(spark, tables_dir, ARCHIVE), _orders(spark, tables_dir))
+
+
+def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, net sales, discounts and returns per month and purchase channel."""
+    return sales.monthly_sales(_current_orders(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """How recently, how often and for how much each customer bought, scored from 1 to 5."""
+    return sales.customer_value_scores(_current_orders(spark, tables_dir), as_of)
+
+
+def repeat_purchase_scores(spark: SparkSession, tables_dir: str, cutoff: str = EXAMPLE_CUTOFF) -> DataFrame:
+    """The probability that each customer buys again in the month from `cutoff`."""
+    return sales.repeat_purchase_scores(_current_orders(spark, tables_dir), cutoff)
+
+
 # --- volume sketches ------------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ from .jobs import (
     read_result,
     start_hourly_actions,
     start_incremental_product_activity,
+    start_late_event_alerts,
     start_order_staging,
     start_unique_visitors,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "read_result",
     "start_hourly_actions",
     "start_incremental_product_activity",
+    "start_late_event_alerts",
     "start_order_staging",
     "start_unique_visitors",
 ]

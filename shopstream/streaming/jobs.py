@@ -11,6 +11,8 @@ job resumes after its last committed batch and never counts a file twice:
   the batch after a failure rewrites. Readers take the newest row of each group
   from the completely written folders. Every `COMPACT_EVERY` batches these are
   merged into one folder of totals, from which readers start;
+* late-line alerts need no state: log files arrive whole, so each batch judges its own. The
+  alerts of a batch get a folder of their own, too, and all such folders together are the result;
 * order staging appends every batch through Spark's Parquet file sink, whose
   commit log makes each row land exactly once.
 """
@@ -23,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.times import MS_PER_HOUR
 from ..operators.activity import action_count_columns, report_bucket
+from ..operators.quality import late_event_alerts
 from ..schemas import LINE_SCHEMA
 from ..sources.feeds import read_activity, read_purchase_orders
 from ..sources.parquet import write_parquet
@@ -39,6 +43,7 @@ COMPACT_EVERY = 50
 
 _CHANGES = "changes-"
 _TOTALS = "totals-"
+_ROWS = "rows-"
 
 
 def line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH, text_files: bool = False) -> DataFrame:
@@ -70,7 +75,7 @@ def _written(spark: SparkSession, output: str) -> list[tuple[str, int]]:
     if not fs.exists(root):
         return []
     paths = [st.getPath() for st in fs.listStatus(root) if st.isDirectory()]
-    named = [(kind, p) for p in paths for kind in (_CHANGES, _TOTALS) if p.getName().startswith(kind)]
+    named = [(kind, p) for p in paths for kind in (_CHANGES, _TOTALS, _ROWS) if p.getName().startswith(kind)]
     return [(kind, int(p.getName()[len(kind):])) for kind, p in named if fs.exists(p.suffix("/_SUCCESS"))]
 
 
@@ -164,6 +169,25 @@ def start_unique_visitors(
     return _run(_totals_query(totals, checkpoint, output, "unique_visitors", available_now), wait)
 
 
+def start_late_event_alerts(
+    spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, late_ms: int = MS_PER_HOUR, wait: bool = True,
+) -> StreamingQuery:
+    """Activity lines more than `late_ms` behind the newest time of their log file, added to `output` by
+    the batch that brings them. Each arriving file must hold whole log files.
+
+    A batch that is repeated after a failure replaces its own alerts, so every line is flagged once. However
+    old a file is when it arrives, it gives all its alerts, and nothing is remembered of it afterwards.
+    """
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(late_event_alerts(batch, late_ms), _folder(output, _ROWS, batch_id))
+
+    writer = line_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint).queryName("late_event_alerts")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return _run(writer.foreachBatch(save).start(), wait)
+
+
 def start_order_staging(
     spark: SparkSession, source: str, checkpoint: str, output: str, *, available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH, text_files: bool = False, wait: bool = True,
@@ -177,7 +201,10 @@ def start_order_staging(
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
-    """The current rows of a report stream, or the rows staged by order staging (the
+    """The current rows of a report stream, all alerts of an alert stream, or the rows staged by order staging (the
     file sink's commit log decides which files count)."""
     written = _written(spark, output)
+    alerts = [_folder(output, kind, batch) for kind, batch in written if kind == _ROWS]
+    if alerts:
+        return spark.read.parquet(*alerts)
     return _newest_rows(spark, output, written).drop("batch") if written else spark.read.parquet(output)

@@ -196,3 +196,18 @@ def test_components_of_the_identity_table_match_union_find(spark, folder):
     rows = [(r.cosmos_customerid, r.alternateid_type, r.alternateid) for r in ids]
     got = {r.cosmos_customerid: (r.component_id, r.component_size) for r in jobs.identity_components(spark, path).collect()}
     assert got == _union_find(rows)
+
+
+def test_a_hot_customers_tied_orders_are_spread_over_tasks(spark):
+    # Made-up orders: one customer has 400,000 on its latest day and 1,000 before, others have a few.
+    tied = spark.range(401_000).select(
+        F.concat(F.lit("o"), "id").alias("order_number"), F.lit("").alias("cosmos_customerid"),
+        F.when(F.col("id") < 1000, "2024-01-01").otherwise("2024-02-01").alias("header_purchase_date"),
+    )
+    few = spark.createDataFrame([("p1", "c", "2024-01-01"), ("p2", "c", "2024-03-01"), ("p3", "c", "2024-03-01"), ("p4", None, "2024-03-01")], "order_number string, cosmos_customerid string, header_purchase_date string")
+    orders = tied.unionByName(few)
+    got = customers.latest_orders(orders)
+    assert got.columns == orders.columns
+    tasks = got.where("cosmos_customerid = ''").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in tasks) == 400_000 and max(r[1] for r in tasks) < 200_000
+    assert got.exceptAll(customers.latest_orders(orders, hot_orders=10**9)).isEmpty() and got.count() == 400_002

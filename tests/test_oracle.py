@@ -16,6 +16,7 @@ ARGS = {
     "order_recency_flags": PINNED,
     "order_months_since": PINNED,
     "customer_segments": PINNED,
+    "customer_value_scores": PINNED,
 }
 
 

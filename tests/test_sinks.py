@@ -159,3 +159,31 @@ def test_scanned_text_lines_keep_file_order(spark, tmp_dir):
     assert len(by_file) == 3
     for pairs in by_file.values():
         assert [n for _, n in sorted(pairs)] == list(range(200))
+
+
+def test_a_write_that_fails_leaves_the_old_table(spark, tmp_dir):
+    target = f"{tmp_dir}/orders"
+    parquet.write_parquet(spark.range(5), target)
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(PySparkException):
+        parquet.write_parquet(broken, target)
+    assert spark.read.parquet(target).count() == 5
+    assert os.listdir(tmp_dir) == ["orders"]
+
+
+def test_a_table_can_be_merged_into_itself(spark, tmp_dir):
+    target = f"{tmp_dir}/orders"
+    parquet.stage_table(spark.range(5), target)
+    for n in (6, 7):
+        merged = parquet.stage_table(spark.read.parquet(target).union(spark.range(1)), target)
+        assert merged.count() == n
+    assert os.listdir(tmp_dir) == ["orders"]
+
+
+def test_a_version_of_another_run_is_kept_aside(spark, tmp_dir):
+    target = f"{tmp_dir}/orders"
+    spark.range(5).write.parquet(target)  # not written by write_parquet, so not its own
+    parquet.write_parquet(spark.range(3), target)
+    assert spark.read.parquet(target).count() == 3
+    (aside,) = [n for n in os.listdir(tmp_dir) if n != "orders"]
+    assert aside.startswith(".orders.replaced-") and len(os.listdir(f"{tmp_dir}/{aside}")) > 1

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity
+from shopstream.operators import activity, quality
 from shopstream.sources import feeds, lines
 from shopstream.streaming import jobs as stream
 
@@ -123,3 +123,31 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, sf001, tmp_dir):
         os.remove(crc)
     stream.start_incremental_product_activity(spark, source, checkpoint, output, files_per_batch=10)
     assert same(stream.read_result(spark, output), activity.product_activity(feeds.read_activity(table)))
+
+
+def test_late_lines_are_flagged_once_across_restarts(spark, sf001, tmp_dir):
+    table = lines.load_table(spark, sf001, "weblog_lines")
+    want = quality.late_event_alerts(table)
+    got = run_in_two_parts(spark, table, stream.start_late_event_alerts, tmp_dir)
+    assert want.count() > 0 and same(got, want)
+    # Forget that the last batch committed, as if the job died right after writing its alerts.
+    commits = f"{tmp_dir}/ck/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    stream.start_late_event_alerts(spark, f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out", files_per_batch=3)
+    assert same(stream.read_result(spark, f"{tmp_dir}/out"), want)
+
+
+def test_an_old_file_that_arrives_last_still_gives_its_alerts(spark, tmp_dir):
+    def log(name, *times):  # made-up lines
+        return spark.createDataFrame([(i, name, f"{t}\tR\tpage_view\t\tV\tP\tX") for i, t in enumerate(times)], "line_id long, file_name string, line string")
+
+    folders = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    log("new", 10**12, 10**12 - 3_600_000).write.mode("append").parquet(folders[0])
+    stream.start_late_event_alerts(spark, *folders)
+    assert stream.read_result(spark, folders[2]).collect() == []
+    log("old", 4_000_000, 0, 5_000_000).coalesce(1).write.mode("append").parquet(folders[0])
+    stream.start_late_event_alerts(spark, *folders)
+    assert [tuple(r) for r in stream.read_result(spark, folders[2]).collect()] == [(1, "old", 0, 4_000_000)]
