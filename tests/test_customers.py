@@ -208,6 +208,8 @@ def test_a_hot_customers_tied_orders_are_spread_over_tasks(spark):
     orders = tied.unionByName(few)
     got = customers.latest_orders(orders)
     assert got.columns == orders.columns
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else these small shares are merged again
     tasks = got.where("cosmos_customerid = ''").groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r[1] for r in tasks) == 400_000 and max(r[1] for r in tasks) < 200_000
     assert got.exceptAll(customers.latest_orders(orders, hot_orders=10**9)).isEmpty() and got.count() == 400_002
