@@ -11,15 +11,13 @@ when the Jaccard similarity of their sets is 0.75 or more. The steps:
    other node, linked nodes still meet in a list, and passages that many documents quote make no pairs.
 3. Each node is compared with one head. A list's head is its most central node, whose retained values
    are the most widely held: of many edited copies, the one nearest to what they have in common. A node
-   takes the head that it meets most often. That joins large groups of copies by one link per node.
-4. The core of a head is what most nodes that took it have in common. If a node is not linked to its
-   head, the core holds few of its shingles, as a rule too few for a link with any other set. So links to
-   others need shingles outside the core; such nodes are looked up by those, which are rare. Where the
-   core's count leaves a link possible, and among nodes that are linked to their heads, those that meet
-   in a list and still lie in different groups are paired.
-5. A sketch of the union estimates each pair's similarity, and the full sets decide. Of the further
-   pairs, which a large group of loosely related copies makes many of, short forms of the full sets
-   first drop those that cannot be linked.
+   takes the head that it meets most often. That joins large groups of copies by one link per node. A sketch
+   of the union estimates the similarity of both, and the full sets decide.
+4. Nodes of different groups can still be linked. Nodes with the same head form blocks of bounded size, and two
+   blocks are compared if nodes of different groups meet in a list. So a large group of loosely related copies
+   makes a few pairs of blocks, not a pair for any two copies.
+5. Two blocks are first compared by their sketches, and those that hold a likely pair by their full sets. From this
+   come only the links themselves, one for each node and group that it is linked to.
 6. Groups are the connected components of the links.
 
 A pair of large sets at exactly 0.75 shares fewer than 28 of 64 retained values with a
@@ -48,6 +46,8 @@ SKETCH_SIZE = 64
 MIN_SHARED = 28
 # Least similarity of linked documents, in hundredths.
 MIN_PERCENT = 75
+# Shingles in a block of nodes that are compared at a time.
+BLOCK_SHINGLES = 100_000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -129,69 +129,90 @@ def _heads(lists: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", "m.b")
 
 
-def _cores(heads: DataFrame, sets: DataFrame) -> DataFrame:
-    """`b`, `core`: for every head the shingles that most of its nodes hold, the head among them."""
-    members = heads.select("a", "b").union(heads.select("b", "b").distinct())
-    sizes = members.groupBy("b").agg(F.count(F.lit(1)).alias("members"))
-    held = members.join(sets.toDF("a", "set_a"), "a").select("b", F.explode("set_a").alias("shingle"))
-    held = held.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    return held.join(sizes, "b").where("2 * holders > members").groupBy("b").agg(F.collect_list("shingle").alias("core"))
-
-
-def _further_pairs(lists: DataFrame, heads: DataFrame, links: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different groups that may be linked although neither is the other's head."""
-    group = lists.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("grp", "node").alias("grp"))
-    off = heads.join(links, ["a", "b"], "left_anti").join(sets.toDF("a", "set_a"), "a").join(_cores(heads, sets), "b", "left")
-    core = F.coalesce("core", F.array().cast("array<long>"))
-    off = off.select("a", F.size("set_a").alias("n"), F.array_except("set_a", core).alias("own"))
-    off = saved(off.withColumn("in_core", F.col("n") - F.size("own")), "off-head")
-    # Without a shingle outside the core, a node shares at most `in_core` of them with any other.
-    rows = lists.drop("central").join(group, "node").join(off.select(F.col("a").alias("node"), "in_core"), "node", "left")
-    rows = rows.where(F.coalesce(100 * F.col("in_core") >= MIN_PERCENT * F.col("n"), F.lit(True)))
-    # Of two nodes of different groups, one at least is outside the largest group of their list.
-    main = rows.groupBy("value", "grp").count().groupBy("value").agg(F.max(F.struct("count", "grp")).alias("m"), F.count(F.lit(1)).alias("groups"))
-    rows = saved(rows.join(main.where("groups > 1").select("value", F.col("m.grp").alias("main")), "value"), "mixed-lists")
-    # Two nodes may meet in many lists; the smallest value that they share there pairs them.
-    rows = rows.join(rows.groupBy("node").agg(F.collect_list("value").alias("values")), "node")
-    rows = rows.select("value", "node", "n", "grp", "in_core", "values", "main")
-    left = rows.where("grp != main").drop("main").toDF("value", "a", "n_a", "grp_a", "in_core_a", "values_a")
-    right = rows.toDF("value", "b", "n_b", "grp_b", "in_core_b", "values_b", "main")
-    enough = MIN_PERCENT * (F.col("n_a") + F.col("n_b"))
-    possible = (
-        (F.col("grp_a") != F.col("grp_b"))
-        & (100 * F.col("n_a") >= MIN_PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= MIN_PERCENT * F.col("n_a"))
-    )
-    paired = left.join(right, "value").where(
-        possible & ((F.col("grp_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_a") >= enough, F.lit(True))
-        & F.coalesce((100 + MIN_PERCENT) * F.col("in_core_b") >= enough, F.lit(True))
-        & (F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value"))
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    # A set linked to this one has at least 0.75 of its shingles; those not in the core must be shared
-    # apart from it, so the rarest of them, all but that many less one, are enough to look up.
-    missing = F.greatest(F.lit(1), F.ceil(F.col("n") * MIN_PERCENT / 100).cast("int") - F.col("in_core"))
-    holders = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
-    own = off.select("a", "n", missing.alias("missing"), F.explode("own").alias("shingle")).join(holders, "shingle")
-    own = own.groupBy("a", "n", "missing").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("own")).where("size(own) >= missing")
-    own = own.select("a", F.col("n").alias("n_a"), F.explode(F.slice("own.shingle", F.lit(1), F.size("own") - F.col("missing") + 1)).alias("shingle"))
-    own = own.join(group.toDF("a", "grp_a"), "a")
-    held = sets.select(F.col("node").alias("b"), F.size("shingles").alias("n_b"), F.explode("shingles").alias("shingle")).join(group.toDF("b", "grp_b"), "b")
-    shared = own.join(held, "shingle").where(possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return paired.union(shared).distinct()
-
-
-def _close_enough(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that may be linked by 16 bits of each of their shingles, a quarter of the full sets.
-
-    Shingles that two sets share also share their bits, so this drops no link."""
-    bits = F.array_distinct(F.transform("shingles", lambda h: (F.pmod(h, F.lit(1 << 16)) - (1 << 15)).cast("short")))
-    short = sets.select("node", F.size("shingles").alias("n"), bits.alias("bits"))
-    both = pairs.join(short.toDF("a", "n_a", "bits_a"), "a").join(short.toDF("b", "n_b", "bits_b"), "b")
-    most = F.size(F.array_intersect("bits_a", "bits_b")) + F.col("n_a") - F.size("bits_a")
-    return both.where((100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed_lists(lists: DataFrame, heads: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists in which different groups meet, with group and block of every node.
+
+    Nodes with the same head share a block, or several if their sets hold more than `BLOCK_SHINGLES` together.
+    (Two blocks may also get the same number by chance; they are then one.)"""
+    rows = lists.select("value", "node", "n").join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
+    grp = F.xxhash64("grp")
+    mixed = rows.groupBy("value").agg(F.min(grp).alias("least"), F.max(grp).alias("most")).where("least < most").select("value")
+    rows = saved(rows.join(mixed, "value"), "mixed-lists")
+    homes = rows.select("node", "n").distinct().join(heads.toDF("node", "head"), "node", "left").select("node", "n", F.coalesce("head", "node").alias("head"))
+    pieces = homes.groupBy("head").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("pieces"))
+    block = F.xxhash64("head", F.pmod(F.xxhash64("node"), "pieces")).alias("block")
+    return saved(rows.join(homes.join(pieces, "head").select("node", block), "node"), "blocks-in-lists")
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """`a`, `b`: blocks with nodes of different groups and similar size in one list; also a block with itself."""
+    grp = F.xxhash64("grp")
+    met = rows.groupBy("value", "block").agg(F.min(grp).alias("g"), F.max(grp).alias("h"), F.min("n").alias("least"), F.max("n").alias("most"))
+    a, b = (met.toDF("value", x, f"g_{x}", f"h_{x}", f"least_{x}", f"most_{x}") for x in "ab")
+    same_group = (F.col("g_a") == F.col("h_a")) & (F.col("g_b") == F.col("h_b")) & (F.col("g_a") == F.col("g_b"))
+    sizes = (100 * F.col("most_a") >= MIN_PERCENT * F.col("least_b")) & (100 * F.col("most_b") >= MIN_PERCENT * F.col("least_a"))
+    return a.join(b, "value").where((F.col("a") <= F.col("b")) & ~same_group & sizes).select("a", "b").distinct()
+
+
+def _shared(a: pa.Array, b: pa.Array) -> Iterator[np.ndarray]:
+    """For each set in `b`, how many values it shares with each set in `a`."""
+    values, owners = np.asarray(a.flatten()), np.repeat(np.arange(len(a)), np.asarray(a.value_lengths()))
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    held, cuts = np.asarray(b.flatten()), np.concatenate([[0], np.cumsum(np.asarray(b.value_lengths()))])
+    low, high = np.searchsorted(values, held), np.searchsorted(values, held, "right")
+    for i, j in zip(cuts, cuts[1:]):
+        n = high[i:j] - low[i:j]
+        at = np.arange(n.sum()) + np.repeat(low[i:j] - np.cumsum(n) + n, n)
+        yield np.bincount(owners[at], minlength=len(a))
+
+
+def _likely_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of blocks in which two nodes of different groups share enough retained values."""
+    for batch in batches:
+        likely = []
+        for i in range(batch.num_rows):
+            a, b = (batch.column(c).slice(i, 1).flatten() for c in ("nodes_a", "nodes_b"))
+            least_a, least_b, grp_a, grp_b = (np.asarray(x.field(f)) for f in ("least", "grp") for x in (a, b))
+            shared = _shared(a.field("held"), b.field("held"))
+            likely.append(any(((n >= np.maximum(least_a, least_b[k])) & (grp_a != grp_b[k])).any() for k, n in enumerate(shared)))
+        yield batch.select(["a", "b"]).filter(pa.array(likely, pa.bool_()))
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between nodes of different groups in two blocks: the two groups, once for each node of the second block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            a, b = (batch.column(c).slice(i, 1).flatten() for c in ("nodes_a", "nodes_b"))
+            size_a, size_b = (np.asarray(x.field("held").value_lengths()) for x in (a, b))
+            grp_a, grp_b = (np.asarray(x.field("grp")) for x in (a, b))
+            links = set()
+            for k, n in enumerate(_shared(a.field("held"), b.field("held"))):
+                linked = (100 * n >= MIN_PERCENT * (size_a + size_b[k] - n)) & (grp_a != grp_b[k])
+                links.update((int(g), int(grp_b[k])) for g in np.unique(grp_a[linked]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in links], pa.int64()) for j in (0, 1)], ["src", "dst"])
+
+
+def _further_links(lists: DataFrame, heads: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """`src`, `dst`: groups that hold linked nodes which are not each other's heads, by the hashes of their names."""
+    rows = _mixed_lists(lists, heads, groups)
+    pairs = saved(_block_pairs(rows), "block-pairs")
+    members = saved(rows.select("node", "block", F.xxhash64("grp").alias("grp")).distinct(), "block-members")
+
+    def compared(pairs: DataFrame, held: DataFrame) -> DataFrame:
+        """The pairs of blocks with what their nodes hold."""
+        used = pairs.select("a").union(pairs.select("b")).distinct().toDF("block")
+        blocks = members.join(used, "block", "left_semi").join(held, "node").groupBy("block").agg(F.collect_list(F.struct("grp", *held.columns[1:])).alias("nodes"))
+        return pairs.join(blocks.toDF("a", "nodes_a"), "a").join(blocks.toDF("b", "nodes_b"), "b")
+
+    sketches = nodes.select("node", F.col("sketch").alias("held"), _least_shared(F.col("n")).cast("long").alias("least"))
+    likely = saved(compared(pairs, sketches).mapInArrow(_likely_blocks, "a long, b long"), "likely-blocks")
+    full = compared(likely, sets.select("node", F.col("shingles").alias("held")))
+    return full.mapInArrow(_block_links, "src long, dst long").distinct()
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """`node`, `grp`: the smallest node that links lead to, for all nodes with a link."""
     edges = links.toDF("src", "dst")
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
     return connected_components(ends, edges).select("node", F.col("component_id").alias("grp"))
@@ -225,11 +246,12 @@ def link_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     texts = documents.join(broadcast_if_small(listed), own, "left_semi").select("text")
     sets = saved(texts.mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     heads = saved(_heads(lists), "heads")
-    links = saved(_links(heads, nodes, sets), "head-links")
-    further = _further_pairs(lists, heads, links, _groups(nodes, links), sets)
-    links = links.unionByName(saved(_links(_close_enough(further, sets), nodes, sets), "further-links"))
-    members = nodes.select("node", "first").join(_groups(nodes, links), "node", "left")
-    members = members.select("node", "first", F.coalesce("grp", "node").alias("grp"))
+    groups = saved(_groups(_links(heads, nodes, sets)), "groups")
+    further = saved(_further_links(lists, heads, groups, nodes, sets), "further-links")
+    members = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.xxhash64(F.coalesce("grp", "node")).alias("grp"))
+    if not further.isEmpty():
+        joined = _groups(further).toDF("grp", "whole")
+        members = members.join(joined, "grp", "left").withColumn("grp", F.coalesce("whole", "grp")).drop("whole")
     least = members.groupBy("grp").agg(F.min("first").alias("stays"))
     named = members.join(least, "grp").select("node", "stays")
     out = sketches.select("doc_id", "n_shingles", "node", "text_sha256").join(named, "node", "left")
