@@ -49,6 +49,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(out)
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and hash sum of the edges, which tell whether a round has changed any."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """`node`, `component_id` (smallest node of its component) and `component_size`.
 
@@ -56,12 +61,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     checkpoint_root(nodes.sparkSession)
     current = _both_ways(edges).checkpoint()
+    before = _fingerprint(current)
     for round_no in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.count() != current.count()
-        if not changed:
-            changed = nxt.exceptAll(current).limit(1).count() > 0
-        current = nxt
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _fingerprint(current)
+        changed, before = after != before, after
         if not changed:
             log.info("components converged after %d rounds", round_no)
             break
