@@ -2,7 +2,7 @@
 
 Every ten consecutive words of an item are one window; an item with fewer words is one window of
 its own length. The windows' hashes are broadcast in blocks of bounded size, documents are scanned
-once past each block, and every hit is verified word by word, so a hash collision marks nothing.
+once for each block, and every hit is verified word by word, so a hash collision marks nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.lines import load_table
+from .tables import Shared, saved, where_texts
 from .tokens import PLAIN_WORDS, Block, Words, blocks, windows, words
 
 WINDOW_WORDS = 10
 # Benchmark text held by one broadcast; more text makes more blocks.
-BLOCK_CHARACTERS = 32 << 20
+BLOCK_CHARACTERS = 4 << 20
 
 _HITS = "array<struct<start:int,length:int,item:string>>"
 _HIT_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("item", pa.string())]))
@@ -63,6 +64,16 @@ def passage(block: Block, w: Words, first: int, length: int) -> bytes:
     return b" ".join(block.data[s : s + n].tobytes() for s, n in zip(w.starts[first : first + length], w.lengths[first : first + length]))
 
 
+def _clean(texts: pa.Array, index) -> list[bool]:
+    """For each text, whether it holds no window of the index."""
+    clean = np.ones(len(texts), bool)
+    for block in blocks(texts):
+        w = words(block, PLAIN_WORDS)
+        at = [i for i, _, _ in index.value.hits(block, w)]
+        clean[block.start + np.searchsorted(w.first, at, "right") - 1] = False
+    return clean.tolist()
+
+
 def _mark(batches: Iterator[pa.RecordBatch], index, text: int) -> Iterator[pa.RecordBatch]:
     """Add the hits of one index to the last column of every batch."""
     for batch in batches:
@@ -77,21 +88,26 @@ def _mark(batches: Iterator[pa.RecordBatch], index, text: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], hits], schema=batch.schema.set(batch.num_columns - 1, pa.field(batch.schema.names[-1], _HIT_TYPE)))
 
 
+def _indexes(items: DataFrame, size: int) -> Iterator[Shared]:
+    """The windows of all items, in blocks of about `BLOCK_CHARACTERS` of their text."""
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    n = 1 + total // BLOCK_CHARACTERS
+    for k in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).distinct().collect()
+        yield Shared(items.sparkSession, WindowIndex([tuple(r) for r in rows], size))
+
+
 def mark_passages(documents: DataFrame, items: DataFrame, text: str, hits: str, size: int = WINDOW_WORDS) -> DataFrame:
     """`documents` with a last column `hits` that lists every benchmark window in `text`.
 
-    `items` has the columns `item_id` and `text`. Blocks of items are formed by a hash of the id,
-    as many as keep each within `BLOCK_CHARACTERS` on average.
+    `items` has the columns `item_id` and `text`. The documents are saved between two blocks of
+    items, so that tasks hold one block at a time.
     """
-    spark = documents.sparkSession
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = 1 + total // BLOCK_CHARACTERS
     marked = documents.withColumn(hits, F.array().cast(_HITS))
     at = documents.columns.index(text)
-    for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).distinct().collect()
-        index = spark.sparkContext.broadcast(WindowIndex([tuple(r) for r in rows], size))
+    for k, index in enumerate(_indexes(items, size)):
+        marked = saved(marked, "marked-passages") if k else marked
         marked = marked.mapInArrow(partial(_mark, index=index, text=at), marked.schema)
     return marked
 
@@ -129,9 +145,10 @@ def find_passages(documents: DataFrame, items: DataFrame, id: str = "doc_id", te
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """`documents` without the rows that hold a benchmark window, all columns unchanged."""
-    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return mark_passages(rows, items, "text", "hits").where(F.size("hits") == 0).select("row.*")
+    """`documents` without the rows that hold a benchmark window, all columns unchanged. NULL and empty texts stay."""
+    for k, index in enumerate(_indexes(items, WINDOW_WORDS)):
+        documents = where_texts(saved(documents, "unmarked-documents") if k else documents, text, partial(_clean, index=index))
+    return documents
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.lines import load_table
+from .tables import Shared
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct pieces of text remembered by a task; past that it starts anew, which changes no result.
@@ -205,7 +206,7 @@ def encode_texts(documents: DataFrame, vocabulary_path: str, id: str = "doc_id",
     32-bit integers. NULL counts as empty, and empty texts have no tokens; special tokens written in a
     text are encoded as such. Other columns are ignored; an empty table gives no rows."""
     spark = documents.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(spark, vocabulary_path))
+    vocabulary = Shared(spark, read_vocabulary(spark, vocabulary_path))
     rows = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(partial(_encoded, vocabulary=vocabulary), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
@@ -228,7 +229,7 @@ def token_digests(documents: DataFrame, vocabulary_path: str, id: str = "doc_id"
     """Encode and decode every text: `doc_id`, `n_tokens`, and the SHA-256 of the ids and of the
     decoded text, to compare corpora or encoders without storing either."""
     encoded = encode_texts(documents, vocabulary_path, id, text)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(documents.sparkSession, vocabulary_path))
+    vocabulary = Shared(documents.sparkSession, read_vocabulary(documents.sparkSession, vocabulary_path))
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.mapInArrow(partial(_decoded, vocabulary=vocabulary), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.lines import load_table
+from .tables import Shared, where_texts
 
 PROFILE_SIZE = 400
 # Characters whose n-grams are counted at a time.
@@ -26,9 +27,12 @@ PIECE_CHARACTERS = 1 << 20
 UNKNOWN = "und"
 
 
-@lru_cache(1)
-def _is_letter() -> np.ndarray:
-    return np.fromiter((unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)), bool, 0x110000)
+# Texts whose closeness to every language is less are taken for none of them. Texts in a learned language
+# reach 0.4 and more, even short or damaged ones; another script or random characters give about 0.
+LEAST_SCORE = 0.2
+
+# One bit for each character, whether it is a letter.
+_LETTERS = np.packbits(np.fromiter((unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)), bool, 0x110000))
 
 
 def _pieces(texts: list[str], size: int = PIECE_CHARACTERS) -> Iterator[str]:
@@ -51,7 +55,8 @@ def _pieces(texts: list[str], size: int = PIECE_CHARACTERS) -> Iterator[str]:
 
 def _grams_of_piece(text: str) -> tuple[np.ndarray, np.ndarray]:
     code = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    code = np.concatenate([[0], np.where(_is_letter()[code], code, 0), [0]])
+    letter = _LETTERS[code >> 3] >> (7 - (code & 7)).astype(np.uint8) & 1
+    code = np.concatenate([[0], np.where(letter, code, 0), [0]])
     code = code[np.append(True, (code[1:] | code[:-1]) > 0)]  # one word end between words
     two = code[:-1] << 21 | code[1:]
     three = (two[:-1] << 21 | code[2:])[code[1:-1] > 0]
@@ -130,7 +135,7 @@ def guess_languages(texts: DataFrame, labelled: DataFrame, text: str = "text") -
     by name. Without labelled texts every text gets `und`. The names `lang_pred` and `score` must be free.
     """
     rows = [tuple(r) for r in learn_profiles(labelled).collect()]  # at most PROFILE_SIZE rows per language
-    profiles = texts.sparkSession.sparkContext.broadcast(Profiles(rows))
+    profiles = Shared(texts.sparkSession, Profiles(rows))
     schema = f"{texts.schema.simpleString()[7:-1]},lang_pred:string,score:double"
     return texts.mapInArrow(partial(_guesses, profiles=profiles, text=texts.columns.index(text)), schema)
 
@@ -148,9 +153,20 @@ def predict_languages(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
 
 def keep_known_languages(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """`documents` without the rows whose language cannot be told, all columns unchanged."""
-    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return guess_languages(rows, documents.where(~held_out(F.col(id), 4)), "text").where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """`documents` in the languages that their labels teach, all columns unchanged.
+
+    Texts that are NULL or have no letter go, and so do those closer to no language than `LEAST_SCORE`, such as
+    texts in a script of which there is no labelled text. Without any label, all texts with a letter stay.
+    """
+    rows = learn_profiles(documents.where(~held_out(F.col(id), 4)), text=text, lang=lang).collect()
+    profiles = Shared(documents.sparkSession, Profiles([tuple(r) for r in rows]))
+
+    def known(texts: pa.Array) -> list[bool]:
+        if not profiles.value.langs:
+            return [ngrams(t.as_py() or "")[0].any() for t in texts]
+        return [profiles.value.guess(t.as_py())[1] >= LEAST_SCORE for t in texts]
+
+    return where_texts(documents, text, known)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ extension weeds such seeds out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -43,14 +43,19 @@ def _reduce(x: np.ndarray) -> np.ndarray:
     return x - x // _P * _P
 
 
-@lru_cache(maxsize=40)
+_known_roots: dict[tuple[int, bool], np.ndarray] = {}
+
+
 def _roots(n: int, inverse: bool) -> np.ndarray:
     """The first n / 2 powers of a root of unity of order n."""
+    if (n, inverse) in _known_roots:
+        return _known_roots[n, inverse]
     root = pow(GENERATOR, (PRIME - 1) // n, PRIME)
     root = pow(root, -1, PRIME) if inverse else root
     out = np.ones(1, np.uint64)
     while len(out) < n // 2:
         out = np.concatenate([out, _reduce(out * np.uint64(pow(root, len(out), PRIME)))])
+    _known_roots[n, inverse] = out
     return out
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.lines import load_table
 from .language import held_out
-from .tables import saved
+from .tables import Shared, saved
 from .tokens import Block, Words, blocks, signed, words
 
 DEPTH = 5
@@ -228,7 +228,7 @@ def score_texts(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     is_common = F.col("n") >= MIN_WORD_SHARE * total
     common = vocabulary.where(is_common).orderBy("key").toArrow()
     tree = learn_tree(counts.where("NOT is_word"))
-    model = spark.sparkContext.broadcast((tree, common.column("key").to_numpy(), common.column("n").to_numpy()))
+    model = Shared(spark, (tree, common.column("key").to_numpy(), common.column("n").to_numpy()))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, mixed double, rare array<long>, rare_log10 array<float>"
     scored = rows.mapInArrow(partial(_scores, model=model, total=total, distinct=distinct, unseen=unseen), schema)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, new_work_dir
@@ -13,6 +16,29 @@ from ..session import broadcast_if_small, new_work_dir
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+class Shared:
+    """A value that tasks read from `value`, sent to every executor once.
+
+    Spark would send an object by the name of its class, which executors without this package can't find."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self):
+        return cloudpickle.loads(self._sent.value)
+
+
+def where_texts(documents: DataFrame, text: str, holds: Callable[[pa.Array], list[bool]]) -> DataFrame:
+    """The rows of `documents` whose text passes `holds`, all columns unchanged. Only the texts go through Python."""
+
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array(holds(texts), pa.bool_())
+
+    passes.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return documents.where(F.arrow_udf(passes, "boolean")(F.col(text)))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet under the shared checkpoint folder and read it back, so that it is
     computed once and a lost executor costs no recomputation of what came before."""
