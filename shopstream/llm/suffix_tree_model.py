@@ -1,16 +1,14 @@
-"""A language model for scoring texts: a probabilistic suffix tree over characters, mixed with
-the word counts of the whole corpus.
-
-The tree (Ron, Singer and Tishby, 1996) keeps contexts of zero to five bytes. A context is a
-candidate if it makes up at least `MIN_CONTEXT_SHARE` of the corpus, which bounds their number, and
-it is retained if its next-byte distribution diverges from its parent's by more than its extra
-parameters cost. Distributions are smoothed towards the parent. A text is scored from the longest
-retained suffix of what came before, by an automaton with one step per byte.
-
-A word's probability is a weighted mean of the tree's and of its share in the training corpus. The
-share of all unseen words together is that of words seen once (Good and Turing), spread over as many
-unseen words as Chao's estimate gives. Counts of frequent words are broadcast, a set whose size
-`MIN_WORD_SHARE` bounds; those of all others are joined.
+"""A language model for scoring texts: a probabilistic suffix tree over bytes.
+
+The tree (Ron, Singer and Tishby, 1996) has contexts of zero to five bytes. A context is retained if its
+next-byte distribution diverges from that of its longest retained suffix by more than its own
+parameters cost. Distributions are smoothed towards that suffix, and a byte is scored from the longest
+retained suffix of what came before it. So all texts together have a probability of one, and a
+longer word that nobody uses is less likely than a shorter one.
+
+The tree is a table that grows with the corpus: one level after the other is learned by joining it with
+the level above. The chances of frequent bytes-in-context are broadcast, a set whose size `MIN_SHARE`
+bounds, and those of all others are joined. The same goes for the counts of words.
 """
 
 from __future__ import annotations
@@ -20,7 +18,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.lines import load_table
@@ -29,17 +28,14 @@ from .tables import Shared, saved
 from .tokens import Block, Words, blocks, signed, words
 
 DEPTH = 5
-# Contexts rarer than this are no candidates: at most 1 / MIN_CONTEXT_SHARE of each length are kept.
-MIN_CONTEXT_SHARE = 3e-6
-# Words at least this frequent are broadcast: at most 1 / MIN_WORD_SHARE, 16 bytes each.
-MIN_WORD_SHARE = 2e-7
-# Weight of the tree in the mixture with the word counts.
-TREE_WEIGHT = 0.6
+# Times that a context must occur at least: a single one shows no distribution.
+MIN_OCCURRENCES = 2
+# Words and bytes in context at least this frequent are broadcast: at most 1 / MIN_SHARE of each, 16 bytes each.
+MIN_SHARE = 2e-7
 
 SPACE, END = 0x20, 0x0A
 # Stands for the end of a text among the hashes of words.
 END_WORD = 0
-_LANE = 256
 
 
 def stream(block: Block, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,134 +71,90 @@ def _sum(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts to learn from hold each word and each byte in context. What only other texts hold counts 0."""
     for batch in batches:
         parts: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
-        for block in blocks(batch.column(0)):
-            w = words(block)
-            text, _, ends = stream(block, w)
-            for is_word, keys in ((True, np.append(signed(w.hashes), np.full(len(ends), END_WORD))), (False, contexts(text))):
-                found, n = np.unique(keys, return_counts=True)
-                parts[is_word][0].append(found)
-                parts[is_word][1].append(n)
+        for held in (False, True):
+            for block in blocks(batch.column(1).filter(pc.equal(batch.column(0), held))):
+                w = words(block)
+                text, _, ends = stream(block, w)
+                for is_word, keys in ((True, np.append(signed(w.hashes), np.full(len(ends), END_WORD))), (False, contexts(text))):
+                    if not (held and is_word):
+                        found, n = np.unique(keys, return_counts=True)
+                        parts[is_word][0].append(found)
+                        parts[is_word][1].append(n * (not held))
         for is_word, (keys, counts) in parts.items():
             if keys:
                 found, n = _sum(keys, counts)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), is_word)), pa.array(found), pa.array(n)], ["is_word", "key", "n"])
 
 
-class SuffixTree:
-    """The retained contexts as an automaton: `step[state, symbol]` and `log10[state, symbol]`."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        seen: dict[bytes, dict[int, int]] = {}
-        for d, c, b, k in zip(depth.tolist(), context.tolist(), byte.tolist(), n.tolist()):
-            # Stored with the latest byte first; as a context it is read in text order.
-            seen.setdefault(c.to_bytes(DEPTH, "big")[DEPTH - d :][::-1], {})[b] = k
-        root = seen.get(b"", {})
-        used = sorted({*root, SPACE, END})
-        self.symbol = np.full(256, len(used), np.int64)  # bytes never seen share the last column
-        self.symbol[used] = np.arange(len(used))
-        size = len(used) + 1
-        chance = {None: np.full(size, 1 / 256)}
-        kept = {b""}
-        for c in sorted(seen, key=len):
-            counts = np.zeros(size)
-            counts[self.symbol[list(seen[c])]] = list(seen[c].values())
-            parent = c[1:] if c else None
-            while parent not in chance:
-                parent = parent[1:]
-            total, kinds = counts.sum(), np.count_nonzero(counts)
-            at = counts > 0
-            gain = float((counts[at] * np.log(counts[at] / total / chance[parent][at])).sum())
-            if not c or gain > kinds:
-                chance[c] = (counts + kinds * chance[parent]) / (total + kinds)
-                kept.add(c)
-        chance.setdefault(b"", chance[None])
-        # Every part of a retained context is a state, so that one step always finds the longest suffix.
-        states = sorted({c[i:j] for c in kept for i in range(len(c) + 1) for j in range(i, len(c) + 1)}, key=lambda c: (len(c), c))
-        number = {c: i for i, c in enumerate(states)}
-        self.step = np.zeros((len(states), size), np.int32)
-        self.log10 = np.zeros((len(states), size), np.float32)
-        follow: dict[bytes, list[bytes]] = {}
-        for c in states[1:]:
-            follow.setdefault(c[:-1], []).append(c)
-        for i, c in enumerate(states):
-            known = c
-            while known not in chance:
-                known = known[1:]
-            self.log10[i] = np.log10(chance[known])
-            if c:
-                self.step[i] = self.step[number[c[1:]]]
-            for longer in follow.get(c, ()):
-                self.step[i, self.symbol[longer[-1]]] = number[longer]
-        start = bytes([END] * DEPTH)
-        while start not in number:
-            start = start[1:]
-        self.start = number[start]
-        self.step[:, self.symbol[END]] = self.start  # nothing before a text counts
-
-    def score(self, text: np.ndarray) -> np.ndarray:
-        """The log10 probability of every byte. The text is cut into lanes that are read side by
-        side; each first reads the bytes before it, which fix its state."""
-        lanes = -(-len(text) // _LANE)
-        padded = np.full(DEPTH + lanes * _LANE, END, np.uint8)
-        padded[DEPTH : DEPTH + len(text)] = text
-        symbols = self.symbol[np.lib.stride_tricks.sliding_window_view(padded, DEPTH + _LANE)[::_LANE].T]
-        out = np.empty((_LANE, lanes), np.float32)
-        size = self.step.shape[1]
-        step, log10 = self.step.ravel(), self.log10.ravel()
-        state = np.zeros(lanes, np.int64)
-        for k, symbol in enumerate(symbols):
-            at = state * size + symbol
-            if k >= DEPTH:
-                out[k - DEPTH] = log10[at]
-            state = step[at]
-        return out.T.ravel()[: len(text)]
-
-
-def learn_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from packed contexts (`key`, `n`)."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = counts.select("n", F.col("key").bitwiseAND(255).alias("byte"), F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key")
-    context = F.expr(f"shiftright(key, 8 * ({DEPTH} - depth + 1))")
-    sums = levels.groupBy("depth", context.alias("context"), "byte").agg(F.sum("n").alias("n"))
-    common = sums.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= MIN_CONTEXT_SHARE * total)
-    found = sums.join(common, ["depth", "context"]).select("depth", "context", "byte", "n").toArrow()
-    return SuffixTree(*(found.column(c).to_numpy() for c in ("depth", "context", "byte", "n")))
-
-
-def _scores(batches: Iterator[pa.RecordBatch], model, total: int, distinct: int, unseen: float) -> Iterator[pa.RecordBatch]:
-    tree, known, counts = model.value
+def _smoothed(level: DataFrame) -> DataFrame:
+    """The chance of each `byte` after each `context`, given its count `n` and its chance `p` by the longest retained suffix."""
+    context = Window.partitionBy("context")
+    n, p = F.col("n"), F.col("p")
+    total, kinds = F.sum("n").over(context), F.count_if(n > 0).over(context)
+    gain = F.sum(F.when(n > 0, n * F.ln(F.greatest(n, F.lit(1)) / p)).otherwise(0.0)).over(context)
+    sums = level.select("context", "byte", "n", "p", total.alias("total"), kinds.alias("kinds"), gain.alias("gain"))
+    total, kinds = F.greatest("total", F.lit(1)), F.col("kinds")
+    # Each parameter costs half the logarithm of the count that it is learned from.
+    retained = (F.col("total") >= MIN_OCCURRENCES) & (F.col("gain") - total * F.ln(total) > kinds * F.ln(total + 1) / 2)
+    return sums.select("context", "byte", "n", F.when(retained, (n + kinds * p) / (total + kinds)).otherwise(p).alias("p"))
+
+
+def learn_tree(counts: DataFrame) -> DataFrame:
+    """The chance of every byte in context (`key`, `n`) by its longest retained suffix, as `key`, `n` and `log10`."""
+    levels = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
+    # The latest byte is highest, so that a shift to the right leaves a suffix of the context.
+    context = F.expr(f"shiftright(key, 8 * ({DEPTH} - depth + 1))").alias("context")
+    sums = saved(levels.groupBy("depth", context, F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")), "context-counts")
+    level = lambda depth: sums.where(F.col("depth") == depth).select("context", "byte", "n")
+    tree = _smoothed(level(0).withColumn("p", F.lit(1 / 256)))
+    for depth in range(1, DEPTH + 1):
+        above = tree.select(F.col("context").alias("suffix"), "byte", "p")
+        tree = _smoothed(level(depth).withColumn("suffix", F.shiftright("context", 8)).join(above, ["suffix", "byte"]))
+    return saved(tree.select((F.shiftleft("context", 8) + F.col("byte")).alias("key"), "n", F.log10("p").alias("log10")), "suffix-tree")
+
+
+def _look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each key, 0 if it isn't known, and whether it is."""
+    found, place = np.unique(keys, return_inverse=True)
+    if not len(known):
+        return np.zeros(len(keys)), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    hit = known[at] == found
+    return np.where(hit, values[at], 0)[place], hit[place]
+
+
+def _lists(keys: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    """The keys of each row, given in order of their rows."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(owner, minlength=rows))).astype(np.int32)), pa.array(keys))
+
+
+def _scores(batches: Iterator[pa.RecordBatch], model, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
+    known_words, counts, known_bytes, chances = model.value
     for batch in batches:
         for block in blocks(batch.column(2)):
             w = words(block)
-            text, starts, ends = stream(block, w)
-            by_byte = tree.score(text)
-            by_word = np.add.reduceat(by_byte, np.sort(np.append(starts, ends)))
-            text_of = w.text_of()
-            is_end = np.zeros(len(by_word), bool)
-            is_end[w.first[1:] + np.arange(len(ends))] = True
-            keys = np.full(len(by_word), END_WORD, np.int64)
-            keys[~is_end] = signed(w.hashes)
-            owner = np.empty(len(by_word), np.int64)
-            owner[~is_end], owner[is_end] = text_of, np.arange(len(ends))
-            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            common = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-            n = counts[place[common]]
-            base = np.log10((n + 1) / (total + distinct + 1))
-            mixed = np.log10(TREE_WEIGHT * 10.0 ** by_word[common].astype(float) + (1 - TREE_WEIGHT) * (1 - unseen) * n / max(total, 1))
+            text, _, ends = stream(block, w)
             rows = len(ends)
-            cuts = np.append(0, np.cumsum(np.bincount(owner[~common], minlength=rows))).astype(np.int32)
+            owner = np.append(w.text_of(), np.arange(rows))
+            keys = np.append(signed(w.hashes), np.full(rows, END_WORD))
+            n, common = _look_up(keys, known_words, counts)
+            base = np.where(common, np.log10((n + 1) / (total + distinct + 1)), 0)
+            in_order = np.flatnonzero(~common)[np.argsort(owner[~common], kind="stable")]
+            byte_owner = np.repeat(np.arange(rows), np.diff(ends, prepend=-1))
+            byte_keys = contexts(text)
+            log10, frequent = _look_up(byte_keys, known_bytes, chances)
             part = batch.slice(block.start, rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0), part.column(1), pa.array(np.diff(w.first) + 1),
                     pa.array(np.bincount(owner[common], minlength=rows)),
-                    pa.array(np.bincount(owner[common], base, rows)), pa.array(np.bincount(owner[common], mixed, rows)),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[~common])),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(by_word[~common])),
+                    pa.array(np.bincount(owner, base, rows)), pa.array(np.bincount(byte_owner, log10, rows)),
+                    _lists(keys[in_order], owner[in_order], rows), _lists(byte_keys[~frequent], byte_owner[~frequent], rows),
                 ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "mixed", "rare", "rare_log10"],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base", "tree", "rare_words", "rare_bytes"],
             )
 
 
@@ -217,34 +169,29 @@ def score_texts(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id).alias("doc_id"), held_out(F.col(id), 7).alias("held_out"), F.col(text).alias("text"))
-    counts = rows.where("NOT held_out").select("text").mapInArrow(_corpus_counts, "is_word boolean, key long, n long")
+    counts = rows.select("held_out", "text").mapInArrow(_corpus_counts, "is_word boolean, key long, n long")
     counts = saved(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
     vocabulary = counts.where("is_word").select("key", "n")
-    total, distinct, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    unseen = (once + 1) / (total + 1)
-    unseen_words = max(1.0, once * (once - 1) / (2 * (twice + 1)))
-    is_common = F.col("n") >= MIN_WORD_SHARE * total
-    common = vocabulary.where(is_common).orderBy("key").toArrow()
     tree = learn_tree(counts.where("NOT is_word"))
-    model = Shared(spark, (tree, common.column("key").to_numpy(), common.column("n").to_numpy()))
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total_bytes = tree.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common_word, common_byte = F.col("n") >= MIN_SHARE * total, F.col("n") >= max(1, MIN_SHARE * total_bytes)
+    known = [vocabulary.where(common_word).select("key", "n"), tree.where(common_byte).select("key", "log10")]
+    model = Shared(spark, [column.to_numpy() for table in known for column in table.orderBy("key").toArrow().columns])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, mixed double, rare array<long>, rare_log10 array<float>"
-    scored = rows.mapInArrow(partial(_scores, model=model, total=total, distinct=distinct, unseen=unseen), schema)
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, tree double, rare_words array<long>, rare_bytes array<long>"
+    scored = rows.mapInArrow(partial(_scores, model=model, total=total, distinct=distinct), schema)
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "rare_log10")).alias("r")).select("row", F.col("r.rare").alias("key"), F.col("r.rare_log10").cast("double").alias("p"))
     n = F.coalesce("n", F.lit(0))
-    share = F.when(n > 0, (1 - unseen) * n / F.lit(float(max(total, 1)))).otherwise(unseen / unseen_words)
-    sums = rare.join(vocabulary.where(~is_common), "key", "left").groupBy("row").agg(
-        F.sum((n > 0).cast("long")).alias("known"),
-        F.sum(F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("rare_base"),
-        F.sum(F.log10(TREE_WEIGHT * F.pow(F.lit(10.0), "p") + (1 - TREE_WEIGHT) * share)).alias("rare_mixed"),
+    rare_words = scored.select("row", F.explode("rare_words").alias("key")).join(vocabulary.where(~common_word), "key", "left").groupBy("row").agg(
+        F.sum((n > 0).cast("long")).alias("more_known"), F.sum(F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("more_base")
     )
+    rare_bytes = scored.select("row", F.explode("rare_bytes").alias("key")).join(tree.where(~common_byte), "key").groupBy("row").agg(F.sum("log10").alias("more_tree"))
     added = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "mixed").join(sums, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", added("n_known", "known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        added("base", "rare_base").alias("base_score"), added("mixed", "rare_mixed").alias("score"),
+    out = scored.drop("rare_words", "rare_bytes").join(rare_words, "row", "left").join(rare_bytes, "row", "left")
+    return out.select(
+        "doc_id", "held_out", "n_tokens", added("n_known", "more_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        added("base", "more_base").alias("base_score"), added("tree", "more_tree").alias("score"),
     )
 
 
