@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ORDER_FIELDS
@@ -34,7 +34,10 @@ def current_order_versions(archive: DataFrame, current: DataFrame) -> DataFrame:
     so Spark combines candidates on the map side and a hot order number costs
     one partial row per task.
     """
-    v = order_versions(archive, current)
+    return _newest(order_versions(archive, current), "order_number")
+
+
+def _newest(versions: DataFrame, *keys: str) -> DataFrame:
     key = F.struct(
         F.col("dt").isNotNull().alias("has_dt"),
         F.coalesce(F.col("dt"), F.lit("")).alias("dt_key"),
@@ -43,5 +46,23 @@ def current_order_versions(archive: DataFrame, current: DataFrame) -> DataFrame:
         *[F.col(c) for c in TIE_ORDER],
         F.col("source"),
     )
-    best = v.groupBy("order_number").agg(F.max(key).alias("_best"))
+    best = versions.groupBy(*keys).agg(F.max(key).alias("_best"))
     return best.select("order_number", *[F.col(f"_best.{c}").alias(c) for c in ORDER_FIELDS if c != "order_number"], F.col("_best.source").alias("source"))
+
+
+def order_history(archive: DataFrame, current: DataFrame) -> DataFrame:
+    """Every version of each order with the load dates between which it held: from `valid_from` up to, but not
+    including, `valid_to`, which is NULL for the version that `is_current`.
+
+    Of several versions with the same `dt`, the one that `current_order_versions` prefers counts. A
+    version that repeats the one before it makes no row. An order has at most one row per load here, so its
+    versions fit one task however often it was sent.
+    """
+    columns = [c for c in ORDER_FIELDS if c != "dt"]
+    by_load = Window.partitionBy("order_number").orderBy("dt")  # NULL first
+    content = F.struct(*columns)
+    versions = _newest(order_versions(archive, current), "order_number", "dt")
+    changes = versions.withColumn("repeats", content.eqNullSafe(F.lag(content).over(by_load))).where("NOT repeats")
+    # Only an order's first version can lack a load date, so the next one always has it.
+    changes = changes.withColumn("valid_to", F.lead("dt").over(by_load))
+    return changes.select(*columns, F.col("dt").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))

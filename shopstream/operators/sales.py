@@ -57,6 +57,12 @@ def customer_orders(orders: DataFrame) -> DataFrame:
     return dated.where((F.col(CUSTOMER) != "") & F.col("purchase_date").isNotNull())
 
 
+def orders_until(orders: DataFrame, as_of: str | None) -> DataFrame:
+    """The `customer_orders` up to the day `as_of` (default: today)."""
+    day = F.to_date(F.lit(as_of)) if as_of else F.current_date()
+    return customer_orders(orders).where(F.col("purchase_date") <= day)
+
+
 def count_below(rows: DataFrame, column: str) -> DataFrame:
     """For every value of `column`, how many rows hold a smaller one, as `below`.
 
@@ -80,8 +86,7 @@ def customer_value_scores(orders: DataFrame, as_of: str | None = None, grades: i
     smaller value; equal values score alike.
     """
     checkpoint_root(orders.sparkSession)
-    day = F.to_date(F.lit(as_of)) if as_of else F.current_date()
-    customers = customer_orders(orders).where(F.col("purchase_date") <= day).groupBy(CUSTOMER).agg(
+    customers = orders_until(orders, as_of).groupBy(CUSTOMER).agg(
         F.max("purchase_date").alias("last_purchase"), F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net_sales")
     ).checkpoint()
     n = customers.count()
@@ -92,6 +97,29 @@ def customer_value_scores(orders: DataFrame, as_of: str | None = None, grades: i
     return out.select(CUSTOMER, *measures, *measures.values())
 
 
+def cohort_lifetime_value(orders: DataFrame, as_of: str | None = None) -> DataFrame:
+    """What the customers won in each month have spent by each later month, up to that of `as_of` (default: today).
+
+    A customer belongs to the month of its first purchase. Months without orders are listed too.
+    """
+    bought = orders_until(orders, as_of).groupBy(CUSTOMER, F.trunc("purchase_date", "month").alias("month")).agg(F.sum("net").alias("net"))
+    # One row per customer and month, so a customer's rows fit one task.
+    won = bought.withColumn("first_month", F.min("month").over(Window.partitionBy(CUSTOMER)))
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    later = (number(F.col("month")) - number(F.col("first_month"))).alias("months_later")
+    sums = won.groupBy("first_month", later).agg(F.count(F.lit(1)).alias("buyers"), F.sum("net").alias("net_sales"))
+    end = F.to_date(F.lit(as_of)) if as_of else F.current_date()
+    months = F.explode(F.sequence(F.lit(0), number(end) - number(F.col("first_month")))).alias("months_later")
+    cohorts = sums.where("months_later = 0").select("first_month", F.col("buyers").alias("cohort_size"), months)
+    so_far = Window.partitionBy("first_month").orderBy("months_later").rowsBetween(Window.unboundedPreceding, 0)
+    out = cohorts.join(sums, ["first_month", "months_later"], "left").select(
+        "first_month", "months_later", "cohort_size", F.coalesce("buyers", F.lit(0)).alias("buyers"),
+        F.coalesce("net_sales", F.lit(0)).cast("decimal(28,2)").alias("net_sales"),
+    )
+    out = out.withColumn("lifetime_sales", F.sum("net_sales").over(so_far).cast("decimal(28,2)"))
+    return out.withColumn("sales_per_customer", F.col("lifetime_sales").cast("double") / F.col("cohort_size"))
+
+
 def _habits(orders: DataFrame, months: list[dt.date]) -> DataFrame:
     """For each of `months` and every customer before it, its orders and how they compare with the average customer's.
 

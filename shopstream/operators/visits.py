@@ -25,11 +25,12 @@ RANGE_MS = MS_PER_HOUR
 _LARGEST = 2**63 - 1
 
 
-def _range(range_ms: int) -> Column:
+def time_range(range_ms: int) -> Column:
+    """The time range that a row falls into."""
     return F.expr(f"timestamp_ms div {int(range_ms)}").alias("range")
 
 
-def _elapsed(later: Column, earlier: Column) -> Column:
+def elapsed(later: Column, earlier: Column) -> Column:
     """Milliseconds between two times, at most the largest 64-bit integer."""
     return F.when(earlier.isNotNull(), F.coalesce(F.try_subtract(later, earlier), F.lit(_LARGEST)))
 
@@ -44,7 +45,7 @@ def purchase_attribution(activity: DataFrame, range_ms: int = RANGE_MS) -> DataF
     outside = F.col("referrer") != INTERNAL
     touch = F.when(outside, F.struct("timestamp_ms", "line_id", "referrer")).alias("touch")
     rows = activity.where(outside | (F.col("action") == PURCHASE)).select(
-        "visitor", _range(range_ms), "timestamp_ms", "line_id", "product", (F.col("action") == PURCHASE).alias("bought"), touch
+        "visitor", time_range(range_ms), "timestamp_ms", "line_id", "product", (F.col("action") == PURCHASE).alias("bought"), touch
     )
     # The greatest touch is the last one, since touches are compared by time and line_id.
     last = rows.groupBy("visitor", "range").agg(F.max("touch").alias("touch"))
@@ -55,7 +56,7 @@ def purchase_attribution(activity: DataFrame, range_ms: int = RANGE_MS) -> DataF
     credited = within.join(carried, ["visitor", "range"]).withColumn("touch", F.coalesce("touch", "carried"))
     return credited.select(
         "line_id", "visitor", "product", F.col("touch.referrer").alias("referrer"), F.col("touch.line_id").alias("touch_line_id"),
-        _elapsed(F.col("timestamp_ms"), F.col("touch.timestamp_ms")).alias("touch_age_ms"),
+        elapsed(F.col("timestamp_ms"), F.col("touch.timestamp_ms")).alias("touch_age_ms"),
     )
 
 
@@ -66,9 +67,9 @@ def visitor_sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS, range_ms
     referrer and page of its first row. Needs `timestamp_ms` and `line_id`.
     """
     counts = ("purchase_count", "add_to_cart_count", "page_view_count")
-    rows = activity.select("visitor", _range(range_ms), "timestamp_ms", "line_id", "action", "referrer", "page")
+    rows = activity.select("visitor", time_range(range_ms), "timestamp_ms", "line_id", "action", "referrer", "page")
     in_range = Window.partitionBy("visitor", "range").orderBy("timestamp_ms", "line_id")
-    begins = F.coalesce(_elapsed(F.col("timestamp_ms"), F.lag("timestamp_ms").over(in_range)) > gap_ms, F.lit(True))
+    begins = F.coalesce(elapsed(F.col("timestamp_ms"), F.lag("timestamp_ms").over(in_range)) > gap_ms, F.lit(True))
     parts = (
         rows.withColumn("begins", begins.cast("int")).withColumn("part", F.sum("begins").over(in_range))
         .groupBy("visitor", "range", "part")
@@ -79,7 +80,7 @@ def visitor_sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS, range_ms
     )
     # A visit can go on in the next range: its parts are joined where the gap between them is short enough.
     in_order = Window.partitionBy("visitor").orderBy("session_start")
-    begins = F.coalesce(_elapsed(F.col("session_start"), F.lag("session_end").over(in_order)) > gap_ms, F.lit(True))
+    begins = F.coalesce(elapsed(F.col("session_start"), F.lag("session_end").over(in_order)) > gap_ms, F.lit(True))
     visits = parts.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order)).groupBy("visitor", "visit")
     return visits.agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),

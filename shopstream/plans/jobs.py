@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import activity as act
-from ..operators import affinity, components, generate, quality, sales, sampling, sketches, visits
+from ..operators import affinity, components, generate, paths, profiles, quality, sales, sampling, sketches, visits
 from ..operators import customers as cust
 from ..operators import orders as orders_op
 from ..schemas import ACTIVITY_FIELDS, IDENTITY_FIELDS, ORDER_FIELDS
@@ -169,6 +169,11 @@ def visitor_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = visits.
     return visits.visitor_sessions(_activity(spark, tables_dir, keep_ms=True), gap_ms)
 
 
+def path_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visits that follow a path of three pages go on to buy."""
+    return paths.path_conversion_rates(_activity(spark, tables_dir, keep_ms=True))
+
+
 def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every product, the ten products most often seen by the same visitors."""
     return affinity.product_affinity(_activity(spark, tables_dir))
@@ -413,6 +418,23 @@ def customer_value_scores(spark: SparkSession, tables_dir: str, as_of: str | Non
     return sales.customer_value_scores(_current_orders(spark, tables_dir), as_of)
 
 
+def cohort_lifetime_value(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """What the customers won in each month have spent by each later month."""
+    return sales.cohort_lifetime_value(_current_orders(spark, tables_dir), as_of)
+
+
+def unified_customers(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """One profile per real customer: ids that share an identity, with their contacts, orders and channels."""
+    identities = feeds.read_customer_identities(_table(spark, tables_dir, IDENTITIES))
+    return profiles.unified_customers(identities, _current_orders(spark, tables_dir), as_of)
+
+
+def order_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each order with the load dates between which it held, saved as a table that replaces the earlier one."""
+    history = orders_op.order_history(_table(spark, tables_dir, ARCHIVE), _orders(spark, tables_dir))
+    return parquet.stage_table(history, _target(spark, target, "order_history"))
+
+
 def repeat_purchase_scores(spark: SparkSession, tables_dir: str, cutoff: str = EXAMPLE_CUTOFF) -> DataFrame:
     """The probability that each customer buys again in the month from `cutoff`."""
     return sales.repeat_purchase_scores(_current_orders(spark, tables_dir), cutoff)

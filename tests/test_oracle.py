@@ -17,6 +17,7 @@ ARGS = {
     "order_months_since": PINNED,
     "customer_segments": PINNED,
     "customer_value_scores": PINNED,
+    "cohort_lifetime_value": PINNED,
 }
 
 
