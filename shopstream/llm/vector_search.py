@@ -138,7 +138,8 @@ def nearest(
     def search(queries: DataFrame, final: bool) -> DataFrame:
         grouped = queries.groupBy(block(n_queries)).agg(F.collect_list(F.struct(*queries.columns)).alias("queries"))
         met = grouped.select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
-        pairs = met.join(blocks, "block").select("queries", "vectors")
+        # The queries come once for every block of vectors. Spark judges them by their size before that and might broadcast them all.
+        pairs = met.join(blocks.hint("merge"), "block").select("queries", "vectors")
         return pairs.mapInArrow(partial(_searched, k=k, parts=parts, final=final), "query_id long, vec_id long, score long")
 
     best = _ranked(search(queries, final=False), k)

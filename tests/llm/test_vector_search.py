@@ -49,3 +49,11 @@ def test_odd_vectors(spark):
     one = 256 * 256
     assert found(df) == [(0, 1, 8, one * 3 // 2), (0, 2, 1, one), (0, 3, 7, 0), (7, 1, 0, 0), (7, 2, 1, 0), (7, 3, 8, 0)]
     assert found(df.limit(0)) == [] and found(df.where("vec_id = 0")) == []
+
+
+def test_queries_are_not_broadcast_to_all_blocks(spark):
+    df = spark.createDataFrame([(i, [float(i % 5), 1.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    best = nearest(df, lambda i: i % 7 == 0, vectors_per_block=10)
+    best.collect()
+    plan = best._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("SortMergeJoin [block") == 2
