@@ -73,3 +73,5 @@ def test_paths_do_not_depend_on_the_time_ranges(spark):
     found = [sorted(map(tuple, paths.path_conversion_rates(activity, range_ms=ms).collect())) for ms in (600_000, 3_600_000, 10**12)]
     assert found[0] == found[1] == found[2] and len(found[0]) > 20
     assert all(p2 not in (p1, p3) and bought <= n for p1, p2, p3, n, bought, _ in found[0])
+    for ms, busy in ((600_000, 0), (3_600_000, 0), (3_600_000, 230)):
+        assert sorted(map(tuple, paths.path_conversion_rates(activity, range_ms=ms, busy_rows=busy).collect())) == found[0]
