@@ -49,8 +49,8 @@ def find_copies(
 
 def drop_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`documents` with one row of each group of equal texts, all columns unchanged."""
-    kept = find_copies(documents, id, text).where("kept").select("doc_id", "text_sha256")
-    return keep_rows(documents, {"doc_id": F.col(id), "text_sha256": F.sha2(ascii_lower(F.col(text)), 256)}, kept)
+    keys = {"doc_id": F.col(id), "text_sha256": F.sha2(ascii_lower(F.col(text)), 256)}
+    return keep_rows(documents, keys, find_copies(documents, id, text))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
         for s in shingle_sets(batch.column(1)):
             sizes.append(len(s))
             nodes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            sketches.append(s[:k])
+            # A slice would hold on to the whole set.
+            sketches.append(s[:k].copy())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
             ["doc_id", "text_sha256", "n_shingles", "node", "sketch"],
@@ -265,8 +266,8 @@ def drop_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     """`documents` with one row of each group of near copies, all columns unchanged.
 
     Rows that repeat an id and its text stay once."""
-    kept = link_near_copies(documents, id, text).where("kept").select("doc_id", "text_sha256")
-    return keep_rows(documents, {"doc_id": F.col(id), "text_sha256": F.sha2(F.col(text), 256)}, kept)
+    keys = {"doc_id": F.col(id), "text_sha256": F.sha2(F.col(text), 256)}
+    return keep_rows(documents, keys, link_near_copies(documents, id, text))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, new_work_dir
 
+# Most keys, of an id and a hash each, that are sent whole to every executor.
+BROADCAST_KEYS = 200_000
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -52,16 +55,18 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
 
 
-def keep_rows(documents: DataFrame, keys: dict[str, Column], kept: DataFrame) -> DataFrame:
-    """The rows of `documents` whose keys are in `kept`, once each, with all columns unchanged.
+def keep_rows(documents: DataFrame, keys: dict[str, Column], decided: DataFrame) -> DataFrame:
+    """The rows of `documents` whose keys are kept, once each, with all columns unchanged.
 
-    `keys` gives an expression over `documents` for each column of `kept`; NULL equals NULL. Rows
-    that share all keys take a further shuffle, which is done only if `kept` has such rows."""
-    once = kept.select(*keys).distinct()
+    `keys` gives an expression over `documents` for the key columns of `decided`, which has a row with `kept` for every
+    row of `documents`; NULL equals NULL, and rows that share all keys share `kept`. Only the dropped keys are sent to
+    the executors, as most rows stay, and if they are many both sides are shuffled. Kept rows that share
+    all keys take a further shuffle, which is done only if there are any."""
+    decided = saved(decided.select(*keys, "kept"), "decided-rows")
+    dropped = broadcast_if_small(decided.where("NOT kept").select(F.struct(*keys).alias("dropped_keys")).distinct(), BROADCAST_KEYS)
     rows = documents.select(F.struct("*").alias("row"), F.struct(*[c.alias(k) for k, c in keys.items()]).alias("keys"))
-    side = broadcast_if_small(once.select(F.struct(*keys).alias("kept_keys")))
-    same = [F.col(f"keys.{k}").eqNullSafe(F.col(f"kept_keys.{k}")) for k in keys]
-    rows = rows.join(side, reduce(and_, same), "left_semi")
-    if once.count() < kept.count():
+    same = [F.col(f"keys.{k}").eqNullSafe(F.col(f"dropped_keys.{k}")) for k in keys]
+    rows = rows.join(dropped, reduce(and_, same), "left_anti")
+    if not decided.where("kept").groupBy(*keys).count().where("count > 1").isEmpty():
         rows = rows.dropDuplicates(["keys"])
     return rows.select("row.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopstream.llm import (
-    benchmark_passages, bpe, exact_copies, language, licences, near_copies, page_text, quality, suffix_tree_model, token_counts,
+    benchmark_passages, bpe, exact_copies, language, licences, near_copies, page_text, quality, suffix_tree_model, tables, token_counts,
 )
 
 SCHEMA = "doc_id long, text string, lang string, row string, keys int"
@@ -284,3 +284,11 @@ def test_empty_tables(spark):
         page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_only_dropped_rows_are_sent_to_every_executor(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(tables, "broadcast_if_small", lambda df, *limit: sent.append(df.count()) or df)
+    docs = documents(spark, ["a b", "A b", "c", "d", "e"])
+    assert sorted(r.doc_id for r in exact_copies.drop_copies(docs).collect()) == [1, 2, 3, 4]
+    assert sent == [1]
