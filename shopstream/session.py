@@ -23,9 +23,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # Session settings for large clusters. Adaptive execution sizes shuffle
 # partitions from the data (start wide, coalesce to ~256 MB), splits skewed join
 # partitions, and switches joins to broadcast only from measured sizes. Scans
-# are cut into 256 MB splits. Streams keep the number of shuffle partitions they started with.
-# Sketch aggregates stay in memory for up to 100,000 groups per task. Streaming state lives in RocksDB so large state
-# (exact distinct visitors) spills to local disk instead of the heap. Apply
+# are cut into 256 MB splits.
+# Sketch aggregates stay in memory for up to 100,000 groups per task. Apply
 # them when building the session, e.g.
 #     SparkSession.builder.config(map=CLUSTER_SETTINGS)
 CLUSTER_SETTINGS = {
@@ -41,7 +40,6 @@ CLUSTER_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -5,12 +5,13 @@ Input arrives as files in a landing folder: Parquet line tables (`line_id`,
 lines have no `line_id`. Progress is kept in a checkpoint folder, so a stopped
 job resumes after its last committed batch and never counts a file twice:
 
-* the report streams keep running totals in Spark's state store (no watermark,
-  so a line days behind the newest time still updates its bucket). Every batch
+* the report streams add the counts of every batch to those that earlier batches saved
+  (no watermark, so a line days behind the newest time still updates its bucket). Every batch
   saves only the groups that it changed, in a folder of its own, which replaying
   the batch after a failure rewrites. Readers take the newest row of each group
   from the completely written folders. Every `COMPACT_EVERY` batches these are
-  merged into one folder of totals, from which readers start;
+  merged into one folder of totals, from which readers start. Nothing is held in Spark's state
+  store, so what the streams remember takes disk and no memory, and a batch reads of it only its own range of hours;
 * late-line alerts need no state: log files arrive whole, so each batch judges its own. The
   alerts of a batch get a folder of their own, too, and all such folders together are the result;
 * order staging appends every batch through Spark's Parquet file sink, whose
@@ -21,7 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -115,6 +117,69 @@ def save_changes(output: str, compact_every: int = COMPACT_EVERY) -> Callable[[D
     return save
 
 
+def _in_hours_of(batch: DataFrame) -> Column:
+    """A condition on saved rows: those in the range of hours or days that `batch` has."""
+    low, high = batch.agg(F.min("timestamp_hour"), F.max("timestamp_hour")).first()
+    return F.col("timestamp_hour").between(low, high) | F.col("timestamp_hour").isNull()
+
+
+def _added(counts: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """The groups of `counts`, whose counts are added to those that the batches before `batch_id` saved."""
+    # A replayed batch doesn't add to what it saved itself.
+    before = [w for w in _written(counts.sparkSession, output) if w[1] < batch_id]
+    if not before:
+        return counts
+    saved = _newest_rows(counts.sparkSession, output, before).where(_in_hours_of(counts)).select(*counts.columns)
+    both = counts.withColumn("changed", F.lit(True)).union(saved.withColumn("changed", F.lit(False)))
+    sums = [F.sum(c).alias(c) for c in counts.columns if c not in REPORT_KEYS]
+    return both.groupBy(*REPORT_KEYS).agg(*sums, F.max("changed").alias("changed")).where("changed").drop("changed")
+
+
+def add_counts(output: str, count: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch writer that keeps a report current in `output`: `count` gives the counts that a batch adds to each group."""
+    save = save_changes(output)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = count(batch, batch_id).persist(StorageLevel.DISK_ONLY)
+        save(_added(counts, output, batch_id), batch_id)
+        counts.unpersist()
+
+    return add
+
+
+def count_first_visits(output: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], DataFrame]:
+    """Counts for `add_counts`: the visitors of each group whom no earlier batch had there.
+
+    Every batch saves its visitors in a folder under `output`. These folders are merged from time to time, too."""
+    folder = f"{output.rstrip('/')}/visitors"
+    # Batches whose folders this run wrote and has not deleted.
+    ran: set[int] = set()
+
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        own = _folder(folder, _ROWS, batch_id)
+        write_parquet(batch.select(*REPORT_KEYS, "visitor").distinct(), own)
+        ran.add(batch_id)
+        visits = spark.read.parquet(own)
+        written = [w for w in _written(spark, folder) if w[1] < batch_id]
+        recent = [_folder(folder, *w) for w in written if w[0] == _ROWS and w[1] > _newest_totals(written)]
+        before = recent + [_folder(folder, *w) for w in written if w[0] == _TOTALS]
+        if (batch_id + 1) % compact_every == 0:
+            write_parquet(spark.read.parquet(*recent, own), _folder(folder, _TOTALS, batch_id))
+            # A replay of this batch needs the folders merged now, but no more those merged before.
+            for old in [b for b in ran if b <= _newest_totals(written)]:
+                path, fs = _file_system(spark, _folder(folder, _ROWS, old))
+                fs.delete(path, True)
+                ran.remove(old)
+        if before:
+            earlier = spark.read.parquet(*before).where(_in_hours_of(visits))
+            both = visits.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
+            visits = both.groupBy(*REPORT_KEYS, "visitor").agg(F.max("known").alias("known")).where("NOT known")
+        return visits.groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("unique_visitors"))
+
+    return count
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -124,10 +189,16 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def _totals_query(totals: DataFrame, checkpoint: str, output: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
+def _report_query(
+    rows: DataFrame, count: Callable[[DataFrame, int], DataFrame], checkpoint: str, output: str, name: str, available_now: bool,
+) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(save_changes(output)).start()
+    return writer.foreachBatch(add_counts(output, count)).start()
+
+
+def _count_actions(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.groupBy(*REPORT_KEYS).agg(*action_count_columns())
 
 
 def start_hourly_actions(
@@ -136,8 +207,8 @@ def start_hourly_actions(
 ) -> StreamingQuery:
     """Hourly purchase, cart-add and view counts per product, kept current in `output`."""
     activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
-    totals = activity.groupBy("product", "timestamp_hour").agg(*action_count_columns())
-    return _run(_totals_query(totals, checkpoint, output, "hourly_actions", available_now), wait)
+    rows = activity.select(*REPORT_KEYS, "action")
+    return _run(_report_query(rows, _count_actions, checkpoint, output, "hourly_actions", available_now), wait)
 
 
 def start_incremental_product_activity(
@@ -146,12 +217,8 @@ def start_incremental_product_activity(
 ) -> StreamingQuery:
     """The daily product report (one month ahead) kept current in `output` as log files arrive."""
     activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
-    totals = (
-        activity.select(F.col("product"), report_bucket(F.col("timestamp_hour")).alias("timestamp_hour"), "action")
-        .groupBy("product", "timestamp_hour")
-        .agg(*action_count_columns())
-    )
-    return _run(_totals_query(totals, checkpoint, output, "incremental_product_activity", available_now), wait)
+    rows = activity.select(F.col("product"), report_bucket(F.col("timestamp_hour")).alias("timestamp_hour"), "action")
+    return _run(_report_query(rows, _count_actions, checkpoint, output, "incremental_product_activity", available_now), wait)
 
 
 def start_unique_visitors(
@@ -160,13 +227,12 @@ def start_unique_visitors(
 ) -> StreamingQuery:
     """Exact distinct visitors per product and hour, kept current in `output`.
 
-    Each (product, hour, visitor) is remembered once in the state store, so a
+    Each (product, hour, visitor) is saved beside the report, so a
     visitor seen again in a later batch does not count twice.
     """
     activity = read_activity(line_stream(spark, source, files_per_batch, text_files))
-    firsts = activity.select("product", "timestamp_hour", "visitor").dropDuplicates(["product", "timestamp_hour", "visitor"])
-    totals = firsts.groupBy("product", "timestamp_hour").agg(F.count(F.lit(1)).alias("unique_visitors"))
-    return _run(_totals_query(totals, checkpoint, output, "unique_visitors", available_now), wait)
+    rows = activity.select(*REPORT_KEYS, "visitor")
+    return _run(_report_query(rows, count_first_visits(output), checkpoint, output, "unique_visitors", available_now), wait)
 
 
 def start_late_event_alerts(

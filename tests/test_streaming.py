@@ -151,3 +151,22 @@ def test_an_old_file_that_arrives_last_still_gives_its_alerts(spark, tmp_dir):
     log("old", 4_000_000, 0, 5_000_000).coalesce(1).write.mode("append").parquet(folders[0])
     stream.start_late_event_alerts(spark, *folders)
     assert [tuple(r) for r in stream.read_result(spark, folders[2]).collect()] == [(1, "old", 0, 4_000_000)]
+
+
+def test_reports_remember_nothing_in_memory(spark, sf001, tmp_dir):
+    # Spark keeps a stream's state in the `state` folder of its checkpoint, and in the executors' memory.
+    run_in_two_parts(spark, lines.load_table(spark, sf001, "weblog_lines"), stream.start_unique_visitors, tmp_dir)
+    assert "offsets" in os.listdir(f"{tmp_dir}/ck") and "state" not in os.listdir(f"{tmp_dir}/ck")
+
+
+def test_visitors_count_once_across_merges_and_replays(spark, tmp_dir):
+    out = f"{tmp_dir}/result"
+    add = stream.add_counts(out, stream.count_first_visits(out, compact_every=2))
+    for batch in range(6):
+        # One new visitor a batch, all earlier ones again, and once a product without visits before.
+        rows = [("p", 0, f"v{i}") for i in range(batch + 1)] * 2 + [(None, batch, "v")]
+        for _ in range(1 + (batch in (3, 4))):
+            add(spark.createDataFrame(rows, "product string, timestamp_hour long, visitor string"), batch)
+        got = {(r["product"], r.timestamp_hour): r.unique_visitors for r in stream.read_result(spark, out).collect()}
+        assert got == {("p", 0): batch + 1} | {(None, i): 1 for i in range(batch + 1)}
+    assert f"rows-{0:012d}" not in os.listdir(f"{out}/visitors")
