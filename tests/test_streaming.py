@@ -170,3 +170,10 @@ def test_visitors_count_once_across_merges_and_replays(spark, tmp_dir):
         got = {(r["product"], r.timestamp_hour): r.unique_visitors for r in stream.read_result(spark, out).collect()}
         assert got == {("p", 0): batch + 1} | {(None, i): 1 for i in range(batch + 1)}
     assert f"rows-{0:012d}" not in os.listdir(f"{out}/visitors")
+
+
+def test_hourly_actions_need_no_state_store(spark, sf001, tmp_dir):
+    table = lines.load_table(spark, sf001, "weblog_lines")
+    land(table, f"{tmp_dir}/in", days_of(table)[:2])
+    stream.start_hourly_actions(spark, f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    assert "offsets" in os.listdir(f"{tmp_dir}/ck") and "state" not in os.listdir(f"{tmp_dir}/ck")
