@@ -1,12 +1,16 @@
-"""Main text of web pages, told by their markup and by what the pages of a host repeat.
+"""Main text of web pages, told by what the pages of a host repeat and by their markup.
 
-Markup settles most text: scripts, menus, headers, footers, forms, adverts, notices and comments are
-left out, and where a page marks its article, that is its text. Other pages are compared with all pages of
-their host: every place in a page's text begins a suffix, and suffixes that share their first `RUN_WORDS`
-words are neighbours in the host's suffix array. Runs that start suffixes of pages with different texts
-are boilerplate; what they cover is removed and the unique runs are kept. What pages show outside their
+Scripts, menus, headers, footers, forms, adverts, notices and comments that the markup names are
+left out, and where a page marks its article, text outside it is too. What remains of every page is compared
+with the other pages of its host: every place in a page's text begins a suffix, and suffixes that share their first `RUN_WORDS`
+words are neighbours in the host's suffix array. Runs that start suffixes of enough pages with different texts
+are boilerplate; what they cover is removed and the other runs are kept.
+
+How many pages are enough depends on the markup. In a page without a marked article two are, and what pages show outside their
 article counts too, as a menu that one page names may be unnamed on another. Marked articles are compared
-among themselves only, so an article that another page shows without marks stays whole there. The array is held as a
+among themselves only, so an article that another page shows without marks stays whole there, and a run has to stand in more
+than half of them: sites put the same notice or call to subscribe into all their articles, while passages that a few
+articles share are their own text. The array is held as a
 Spark table grouped by host and those words, so a host with a third of all pages is no single task.
 """
 
@@ -19,17 +23,23 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
 from ..sources.lines import load_table
 from .tables import saved
-from .tokens import blocks, signed, windows, words
+from .tokens import Words, blocks, mix, powers, signed, windows, words
 
 # Least words of a repeated run; a shorter block counts as one run.
 RUN_WORDS = 10
 
+# Least different articles of a host among which most can tell boilerplate. Of fewer, most may be versions of one story.
+LEAST_ARTICLES = 5
+
+# Least pages whose runs a task holds at a time, if it has as many; at most twice as many.
+_PAGES = 2000
+
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = set("aside button dialog footer form head header iframe menu nav noscript script select style svg template textarea title".split())
 # Of these, elements whose text no reader sees.
@@ -130,38 +140,108 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _runs(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For every block its number, its run length and the hashes of its runs in order."""
-    for block in blocks(pa.array(texts, pa.string())):
+def _runs(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs of a block of texts, the number of each run's first word, and its words."""
+    n = np.diff(w.first)
+    hashes, at = windows(w, RUN_WORDS)
+    found = [(hashes, at, np.full(len(at), RUN_WORDS))]
+    for size in range(1, RUN_WORDS):
+        at = w.first[:-1][n == size]
+        total = np.zeros(len(at), np.uint64)
+        for k, factor in enumerate(powers(size)):
+            total += w.hashes[at + k] * factor
+        found.append((mix(total ^ powers(size + 1)[size]), at, np.full(len(at), size)))
+    hashes, at, sizes = map(np.concatenate, zip(*found))
+    return signed(hashes), at, sizes
+
+
+def _page_runs(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of every page, in order of pages, and the number of each one's page."""
+    page_of = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    pages, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for block in blocks(texts.flatten()):
         w = words(block)
-        for k, n in enumerate(np.diff(w.first).tolist()):
-            size = min(n, RUN_WORDS)
-            own = type(w)(w.hashes[w.first[k] : w.first[k + 1]], np.array([0, n]), w.starts[:0], w.lengths[:0])
-            yield block.start + k, size, signed(windows(own, size)[0]) if size else np.zeros(0, np.int64)
+        hashes, at, _ = _runs(w)
+        pages.append(page_of[block.start + w.text_of()[at]])
+        runs.append(hashes)
+    return _different(np.concatenate(pages), np.concatenate(runs))[:2]
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _different(groups: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of group and run, sorted, and how often each occurs."""
+    order = np.lexsort((runs, groups))
+    groups, runs = groups[order], runs[order]
+    first = np.flatnonzero(np.append(True, (groups[1:] != groups[:-1]) | (runs[1:] != runs[:-1]))[: len(runs)])
+    return groups[first], runs[first], np.diff(np.append(first, len(runs)))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in even parts: in a small rest, most hosts would have one page, and all of its runs were frequent."""
     for batch in batches:
-        runs = [np.unique(np.concatenate([h for _, _, h in _runs(b)] or [np.zeros(0, np.int64)])) for b in batch.column(4).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(runs, pa.list_(pa.int64()))], ["row", "host", "content", "marked", "runs"])
+        bounds = np.linspace(0, batch.num_rows, max(batch.num_rows // _PAGES, 1) + 1).astype(int).tolist()
+        yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
+        pages, runs = _page_runs(batch.column(4))
+        lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(pages, np.arange(batch.num_rows + 1)), pa.int32()), pa.array(runs))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], lists], ["row", "host", "content", "marked", "runs"])
+
+
+def _frequent_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For parts of the pages, the runs that more than half of a host's pages there have."""
+    for batch in _parts(batches):
+        hosts = batch.column(0).dictionary_encode()
+        host_of = hosts.indices.to_numpy()
+        pages, runs = _page_runs(batch.column(1))
+        host, run, count = _different(host_of[pages], runs)
+        often = 2 * count > np.bincount(host_of, minlength=1)[host]
+        yield pa.RecordBatch.from_arrays([hosts.dictionary.take(pa.array(host[often])), pa.array(run[often])], ["host", "run"])
 
 
 def _unique_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
-        for texts, repeated in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            repeated = np.array(repeated or [], np.int64)
+        for marked, texts, repeated in zip(*(c.to_pylist() for c in batch.columns[1:])):
             page = []
-            for k, size, runs in _runs(texts):
-                own = texts[k].split(" ")
-                covered = np.zeros(len(own) + size, bool)
-                for i in np.flatnonzero(np.isin(runs, repeated)):
-                    covered[i : i + size] = True
-                page.append(" ".join(w for w, c in zip(own, covered) if not c))
-            kept.append([t for t in page if t])
+            for block in blocks(pa.array(texts, pa.string())):
+                w = words(block)
+                runs, at, sizes = _runs(w)
+                change = np.zeros(len(w.hashes) + 1, np.int64)
+                hit = np.isin(runs, np.array(repeated or [], np.int64))
+                np.add.at(change, at[hit], 1)
+                np.add.at(change, at[hit] + sizes[hit], -1)
+                covered = np.cumsum(change) > 0
+                for k, first in enumerate(w.first[:-1]):
+                    page.append(" ".join(x for x, c in zip(texts[block.start + k].split(" "), covered[first : w.first[k + 1]]) if not c))
+            page = [t for t in page if t]
+            # An article of nothing but repeated text is still what its page is about.
+            kept.append(page or texts if marked else page)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.list_(pa.string()))], ["row", "kept"])
 
 
+def _in_most_articles(articles: DataFrame) -> DataFrame:
+    """`host` and `run` of the runs that more than half of a host's marked articles have, whether or not copies count.
+
+    Such a run is also in more than half of the host's articles in some part of the table. So the parts are
+    searched first, and only what is found there is counted in the whole table."""
+    found = saved(articles.select("host", "blocks").mapInArrow(_frequent_here, "host string, run long").distinct(), "frequent-runs")
+    texts = articles.groupBy("host", "content").agg(F.count(F.lit(1)).alias("n"))
+    hosts = texts.groupBy("host").agg(F.sum("n").alias("articles"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_ARTICLES)
+    runs = _run_table(articles, F.lit(True), "blocks").join(broadcast_if_small(found), ["host", "run"])
+    counts = runs.groupBy("host", "run", "content").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.groupBy("host", "run").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_texts"))
+    return counts.join(hosts, "host").where("2 * n > articles AND 2 * n_texts > texts").select("host", "run")
+
+
+def _run_table(pages: DataFrame, marked: Column, texts: str) -> DataFrame:
+    """A row for every different run of every page."""
+    rows = pages.select("row", "host", "content", marked.alias("marked"), texts)
+    runs = rows.mapInArrow(_suffixes, "row long, host string, content binary, marked boolean, runs array<long>")
+    return runs.select("row", "host", "content", "marked", F.explode("runs").alias("run"))
+
+
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """One row per row of `pages`: `page_id`, `url`, `text` and `n_chars`.
 
@@ -173,22 +253,21 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     rows = pages.select(F.col(id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
     parsed = rows.mapInArrow(_parsed, f"page_id {kind}, url string, blocks array<string>, settled boolean, content binary, others array<string>")
-    parsed = saved(parsed.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host")
-    unsettled = parsed.where("NOT settled")
-    compared = parsed.withColumn("host", host).join(broadcast_if_small(unsettled.select(host).distinct()), "host", "left_semi")
-    own = compared.select("row", "host", "content", F.col("settled").alias("marked"), "blocks")
-    others = compared.select("row", "host", "content", F.lit(False).alias("marked"), "others")
-    runs = "row long, host string, content binary, marked boolean, runs array<long>"
-    suffixes = own.union(others).mapInArrow(_suffixes, runs).select("row", "host", "content", "marked", F.explode("runs").alias("run"))
-    repeated = suffixes.groupBy("host", "run", "marked").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
-    pages_own = unsettled.select("row", host, "content", F.lit(False).alias("marked"), "blocks").mapInArrow(_suffixes, runs)
-    pages_own = pages_own.select("row", "host", F.explode("runs").alias("run"))
-    by_page = pages_own.join(repeated.select("host", "run").distinct(), ["host", "run"]).groupBy("row").agg(F.collect_list("run").alias("repeated"))
-    unique = unsettled.join(by_page, "row", "left").select("row", "blocks", "repeated").mapInArrow(_unique_text, "row long, kept array<string>")
-    # Most pages are settled, and their texts aren't shuffled.
-    texts = parsed.where("settled").select("page_id", "url", "blocks").unionByName(
-        unsettled.join(unique, "row", "left").select("page_id", "url", F.coalesce("kept", "blocks").alias("blocks"))
+    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
+    parsed = saved(parsed.withColumns({"row": F.monotonically_increasing_id(), "host": host}), "page-blocks")
+    marked, unmarked = parsed.where("settled"), parsed.where("NOT settled")
+    common = saved(_in_most_articles(marked.where(F.size("blocks") > 0)), "common-runs")
+    compared = parsed.join(broadcast_if_small(unmarked.select("host").distinct()), "host", "left_semi")
+    runs = _run_table(compared, F.col("settled"), "blocks").union(_run_table(compared, F.lit(False), "others"))
+    repeated = runs.groupBy("host", "run", "marked").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
+    repeated = repeated.select("host", "run", F.lit(False).alias("marked")).distinct().union(common.select("host", "run", F.lit(True)))
+    # Marked pages of hosts whose articles have nothing in common are done, and their texts aren't shuffled.
+    hosts = broadcast_if_small(common.select("host").distinct())
+    cut = unmarked.union(marked.join(hosts, "host", "left_semi").select(*parsed.columns))
+    by_page = _run_table(cut, F.col("settled"), "blocks").join(repeated, ["host", "run", "marked"]).groupBy("row").agg(F.collect_list("run").alias("repeated"))
+    unique = cut.join(by_page, "row").select("row", "settled", "blocks", "repeated").mapInArrow(_unique_text, "row long, kept array<string>")
+    texts = marked.join(hosts, "host", "left_anti").select("page_id", "url", "blocks").unionByName(
+        cut.join(unique, "row", "left").select("page_id", "url", F.coalesce("kept", "blocks").alias("blocks"))
     )
     text = F.array_join("blocks", "\n\n")
     return texts.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))

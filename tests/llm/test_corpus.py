@@ -230,6 +230,22 @@ def test_unmarked_page_is_compared_with_marked_pages_of_its_host(spark):
     assert got == {1: story, 2: "Another one", 3: story}
 
 
+def test_marked_articles_lose_what_most_articles_of_their_host_repeat(spark):
+    # Made-up pages: a notice that the markup doesn't name in all articles but one, and a passage that two share.
+    notice, passage = "Readers who pay for this site can read all stories of the last ten years", "A passage of more than ten words that only two of these stories quote in full"
+    page = "<article><p>Story number {}</p><p>" + notice + " since {}</p><div>Share this story</div></article>"
+    rows = [(i, f"http://h/{i}", page.format(i, i)) for i in range(6)]
+    rows += [(i, "http://h/q", f"<article><p>{passage}</p><p>Quoted by {i}</p></article>") for i in (6, 7)]
+    # Copies of one page are no other articles, and few articles tell nothing.
+    rows += [(i, "http://i/", page.format(1, 1)) for i in range(8, 18)] + [(i, "http://i/", page.format(i, i)) for i in (18, 19)]
+    rows += [(i, "http://j/", f"<article>{notice}</article>" if i == 20 else page.format(i, i)) for i in range(20, 26)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == [f"Story number {i}\n\n{i}" for i in range(6)]
+    assert [got[i] for i in (6, 7)] == [f"{passage}\n\nQuoted by {i}" for i in (6, 7)]
+    assert all(notice in got[i] and "Share this story" in got[i] for i in range(8, 20))
+    assert got[20] == notice and got[21] == "Story number 21\n\n21"
+
+
 SPECIAL = ["a <|endoftext|>b", "<|ENDOFTEXT|>", "İI ΑΣ", "it's don't 12,345", "é" * 300, "ab" * 3000 + " ", "漢字 ok x\x1cý", "", "  "]
 
 
