@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstream.operators import affinity, visits
@@ -127,3 +128,23 @@ def test_affinity_equals_a_comparison_of_all_products(spark):
         got = affinity.product_affinity(activity(spark, rows), best=3, products_per_task=portion)
         assert Counter(map(tuple, got.collect())) == want
     assert affinity.product_affinity(activity(spark, rows).limit(0)).collect() == []
+
+
+def test_affinity_pairs_no_missing_visitor_or_product(spark):
+    seen = [("v", "A"), ("v", "A"), ("v", "B"), ("v", None), ("w", "A"), (None, "A"), (None, "B")]
+    got = affinity.product_affinity(spark.createDataFrame(seen, "visitor string, product string")).collect()
+    assert sorted(map(tuple, got)) == [("A", "B", 1, 0.25, 1), ("B", "A", 1, 0.25, 1)]
+
+
+def test_only_the_products_of_busy_visitors_are_shuffled_to_be_paired(spark):
+    who = spark.range(600).select((F.col("id") % 40).cast("string").alias("who"), "id")
+    rows = who.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("who"))).persist()
+    rows.count()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = affinity.common_products(rows.withColumnRenamed("who", "visitor"), 1000)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows.unpersist()
+    # One shuffle for either side of the join on portions, none for the join of all other visitors.
+    assert plan.count("SortMergeJoin [visitor") == 2
+    assert plan.count("Exchange hashpartitioning(visitor") == plan.count("REPARTITION_BY_NUM") == 2
