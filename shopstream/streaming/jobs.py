@@ -150,7 +150,7 @@ def add_counts(output: str, count: Callable[[DataFrame, int], DataFrame]) -> Cal
 def count_first_visits(output: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], DataFrame]:
     """Counts for `add_counts`: the visitors of each group whom no earlier batch had there.
 
-    Every batch saves its visitors in a folder under `output`. These folders are merged from time to time, too."""
+    Every batch saves these visitors in a folder under `output`. The folders are merged from time to time, too."""
     folder = f"{output.rstrip('/')}/visitors"
     # Batches whose folders this run wrote and has not deleted.
     ran: set[int] = set()
@@ -158,12 +158,21 @@ def count_first_visits(output: str, compact_every: int = COMPACT_EVERY) -> Calla
     def count(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         own = _folder(folder, _ROWS, batch_id)
-        write_parquet(batch.select(*REPORT_KEYS, "visitor").distinct(), own)
-        ran.add(batch_id)
-        visits = spark.read.parquet(own)
         written = [w for w in _written(spark, folder) if w[1] < batch_id]
         recent = [_folder(folder, *w) for w in written if w[0] == _ROWS and w[1] > _newest_totals(written)]
         before = recent + [_folder(folder, *w) for w in written if w[0] == _TOTALS]
+        visits = batch.select(*REPORT_KEYS, "visitor")
+        if before:
+            # Their hours are needed before they can be compared. Kept on disk, they are read and parsed once.
+            visits.persist(StorageLevel.DISK_ONLY)
+            earlier = spark.read.parquet(*before).where(_in_hours_of(visits))
+            both = visits.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
+            new = both.groupBy(*REPORT_KEYS, "visitor").agg(F.max("known").alias("known")).where("NOT known").drop("known")
+        else:
+            new = visits.distinct()
+        write_parquet(new, own)
+        visits.unpersist()
+        ran.add(batch_id)
         if (batch_id + 1) % compact_every == 0:
             write_parquet(spark.read.parquet(*recent, own), _folder(folder, _TOTALS, batch_id))
             # A replay of this batch needs the folders merged now, but no more those merged before.
@@ -171,11 +180,7 @@ def count_first_visits(output: str, compact_every: int = COMPACT_EVERY) -> Calla
                 path, fs = _file_system(spark, _folder(folder, _ROWS, old))
                 fs.delete(path, True)
                 ran.remove(old)
-        if before:
-            earlier = spark.read.parquet(*before).where(_in_hours_of(visits))
-            both = visits.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
-            visits = both.groupBy(*REPORT_KEYS, "visitor").agg(F.max("known").alias("known")).where("NOT known")
-        return visits.groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("unique_visitors"))
+        return spark.read.parquet(own).groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("unique_visitors"))
 
     return count
 

@@ -172,6 +172,17 @@ def test_visitors_count_once_across_merges_and_replays(spark, tmp_dir):
     assert f"rows-{0:012d}" not in os.listdir(f"{out}/visitors")
 
 
+def test_a_batch_saves_only_visitors_who_are_new_to_a_group(spark, tmp_dir):
+    add = stream.add_counts(tmp_dir, stream.count_first_visits(tmp_dir))
+    first = [("p", 0, "v"), ("p", 9, "v"), (None, 0, "v"), ("p", None, "v"), ("p", 0, None), ("q", 5, "v")]
+    for batch, rows in enumerate((first, [*first[:5] * 2, ("p", 0, "w"), ("q", 0, "v")], first[:5])):
+        add(spark.createDataFrame(rows, "product string, timestamp_hour long, visitor string"), batch)
+    saved = [sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/visitors/rows-{batch:012d}").collect()), key=str) for batch in range(3)]
+    assert saved == [sorted(first, key=str), [("p", 0, "w"), ("q", 0, "v")], []]
+    got = {(r["product"], r.timestamp_hour): r.unique_visitors for r in stream.read_result(spark, tmp_dir).collect()}
+    assert got == {("p", 0): 3, ("p", 9): 1, (None, 0): 1, ("p", None): 1, ("q", 5): 1, ("q", 0): 1}
+
+
 def test_hourly_actions_need_no_state_store(spark, sf001, tmp_dir):
     table = lines.load_table(spark, sf001, "weblog_lines")
     land(table, f"{tmp_dir}/in", days_of(table)[:2])
