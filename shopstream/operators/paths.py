@@ -7,6 +7,7 @@ by many tasks as well, and these few rows are joined to the others without a fur
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,25 +38,30 @@ def _ranges() -> WindowSpec:
 
 def _with_handed_on(rows: DataFrame, handed_on: DataFrame) -> DataFrame:
     """`rows` with what their range gets from the ranges before it, or NULL."""
-    return rows.join(broadcast_if_small(handed_on), list(_RANGE), "left")
+    return rows.join(broadcast_if_small(handed_on.checkpoint()), list(_RANGE), "left")
 
 
-def _visit_rows(activity: DataFrame, gap_ms: int, range_ms: int, busy_rows: int) -> DataFrame:
-    """Every row with its visitor's `visit` number, and whether it `begins` a step: another page, or a new visit."""
+def rows_in_ranges(activity: DataFrame, gap_ms: int, range_ms: int, busy_rows: int) -> DataFrame:
+    """Every row with the number of its `visit` in its range, and whether it `begins` a step: another page, or a new visit."""
     at = F.struct("timestamp_ms", "line_id").alias("at")
     rows = activity.where("visitor IS NOT NULL").select("visitor", time_range(range_ms), at, "page", (F.col("action") == PURCHASE).alias("bought"))
     rows = _saved(rows, "page-rows")
     busy = rows.groupBy("visitor").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > busy_rows)
-    rows = rows.join(broadcast_if_small(busy), "visitor", "left").withColumn("range", F.when(F.col("rows").isNotNull(), F.col("range"))).drop("rows")
-    last = rows.where("range IS NOT NULL").groupBy(*_RANGE).agg(F.max(F.struct("at", "page")).alias("last"))
+    busy = broadcast_if_small(busy.checkpoint())
+    last = rows.where("range IS NOT NULL").join(busy, "visitor").groupBy(*_RANGE).agg(F.max(F.struct("at", "page")).alias("last"))
     carried = last.select(*_RANGE, F.lag("last").over(_ranges()).alias("carried"))
+    rows = rows.join(busy, "visitor", "left").withColumn("range", F.when(F.col("rows").isNotNull(), F.col("range"))).drop("rows")
     before = F.coalesce(F.lag(F.struct("at", "page")).over(_in_range()), F.col("carried"))
     rows = _with_handed_on(rows, carried).withColumn("before", before)
     new_visit = F.coalesce(elapsed(F.col("at.timestamp_ms"), F.col("before.at.timestamp_ms")) > gap_ms, F.lit(True))
     rows = rows.withColumn("new_visit", new_visit.cast("long"))
     rows = rows.withColumn("begins", (F.col("new_visit") == 1) | (F.col("page") != F.col("before.page")))
     rows = rows.withColumn("visit", F.sum("new_visit").over(_in_range()))
-    rows = _saved(rows.select(*_RANGE, "at", "page", "bought", "begins", "new_visit", "visit"), "visits-in-ranges")
+    return rows.select(*_RANGE, "at", "page", "bought", "begins", "new_visit", "visit")
+
+
+def with_visits(rows: DataFrame) -> DataFrame:
+    """The rows of all ranges with their visitor's `visit` number."""
     visits = rows.where("range IS NOT NULL").groupBy(*_RANGE).agg(F.sum("new_visit").alias("visits"))
     earlier = visits.select(*_RANGE, (F.sum("visits").over(_ranges()) - F.col("visits")).alias("earlier"))
     visit = F.col("visit") + F.coalesce("earlier", F.lit(0))
@@ -81,7 +87,10 @@ def path_conversion_rates(activity: DataFrame, gap_ms: int = SESSION_GAP_MS, ran
     Successive rows of a visit with the same page are one step, and any three successive steps are a path. A visit counts once
     for a path, judged at the path's first occurrence. Needs `timestamp_ms` and `line_id`.
     """
-    rows = _visit_rows(activity, gap_ms, range_ms, busy_rows)
+    # Kept as they are divided and sorted, the rows are followed to their visits and their steps with a single shuffle.
+    in_ranges = rows_in_ranges(activity, gap_ms, range_ms, busy_rows).persist(StorageLevel.DISK_ONLY)
+    in_ranges.count()
+    rows = with_visits(in_ranges)
     steps = _with_steps_before(rows.where("begins").select(*_RANGE, "at", "page", "visit"))
     pages = (F.col("first.page").alias("page_1"), F.col("second.page").alias("page_2"), F.col("page").alias("page_3"))
     path = ("page_1", "page_2", "page_3")
@@ -90,4 +99,6 @@ def path_conversion_rates(activity: DataFrame, gap_ms: int = SESSION_GAP_MS, ran
     purchases = rows.where("bought").groupBy("visitor", "visit").agg(F.max("at").alias("last_purchase"))
     bought = F.count_if(F.col("last_purchase") >= F.col("reached"))
     out = found.join(purchases, ["visitor", "visit"], "left").groupBy(*path).agg(F.count(F.lit(1)).alias("visits"), bought.alias("buying_visits"))
-    return out.withColumn("conversion", F.col("buying_visits") / F.col("visits"))
+    out = _saved(out.withColumn("conversion", F.col("buying_visits") / F.col("visits")), "path-rates")
+    in_ranges.unpersist()
+    return out

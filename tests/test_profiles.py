@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstream.operators import paths, profiles
@@ -75,3 +76,22 @@ def test_paths_do_not_depend_on_the_time_ranges(spark):
     assert all(p2 not in (p1, p3) and bought <= n for p1, p2, p3, n, bought, _ in found[0])
     for ms, busy in ((600_000, 0), (3_600_000, 0), (3_600_000, 230)):
         assert sorted(map(tuple, paths.path_conversion_rates(activity, range_ms=ms, busy_rows=busy).collect())) == found[0]
+
+
+def test_rows_without_page_or_visitor_are_no_steps(spark):
+    rows = [(1, 0, "v", "a", "x"), (2, 1, "v", None, "x"), (3, 2, "v", "b", "x"), (4, 3, "v", "c", "purchase"), (5, 4, None, "d", "x")] + [(6, 5, "v", "d", None)] * 2
+    activity = spark.createDataFrame(rows, "line_id long, timestamp_ms long, visitor string, page string, action string")
+    for busy in (0, 100):
+        assert list(map(tuple, paths.path_conversion_rates(activity, range_ms=2, busy_rows=busy).collect())) == [("a", "c", "d", 1, 0, 0.0)]
+    assert paths.path_conversion_rates(activity.limit(0)).collect() == []
+
+
+def test_steps_are_followed_without_another_shuffle_of_the_rows(spark):
+    rows = spark.range(500).selectExpr("id AS line_id", "id * 1000 AS timestamp_ms", "string(id % 9) AS visitor", "string(id % 7) AS page", "'page_view' AS action")
+    kept = paths.rows_in_ranges(rows, 1_800_000, 3_600_000, 100_000).persist()
+    kept.count()
+    steps = paths.with_visits(kept).withColumn("before", F.lag("page").over(Window.partitionBy("visitor", "range").orderBy("at")))
+    # The plan of the kept rows is part of both plans.
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(visitor") for df in (kept, steps)]
+    kept.unpersist()
+    assert shuffles[0] == shuffles[1] > 0
